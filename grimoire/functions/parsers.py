@@ -295,7 +295,7 @@ def read_item(root: Element) -> dict:
         "title_grade": _text(tgrade),
         "title_img": timg.get("src") if timg is not None else None,
         "server_tab": _text(_first(root, "#server-tabs .nav-link.active")),
-        "stats": [{"label": r["label"], "value": r["value"]} for r in two_cell_rows(_first(root, "#result-stats table"))],
+        "stats": [{"label": r["label"], "value": r["spaced"]} for r in two_cell_rows(_first(root, "#result-stats table"))],
         "restrictions": _restrictions(root),
         "desc": br_lines(desc_cells[1]) if len(desc_cells) > 1 else [],
         "recipes": cards_in(cell_after(root, "Recipes")),

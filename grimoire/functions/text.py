@@ -102,8 +102,10 @@ def lenient_number(c) -> Column:
     """
     s = F.regexp_replace(col_of(c), r"(?U)\s", "")
     s = F.regexp_replace(s, ",", ".")
-    s = F.regexp_replace(s, r"(?<=\d)\.(?=\d{3}(?!\d))", "")
-    several = s.rlike(r"[0-9.][^0-9.]+[0-9.]") & s.rlike(r"\d[^0-9.]+[0-9.]|[0-9.][^0-9.]+\d")
+    # A dot after a digit run other than a lone leading zero, followed by exactly
+    # three digits, separates groups.
+    s = F.regexp_replace(s, r"(?<=\d)(?<!(?:^|[^0-9])0)\.(?=\d{3}(?!\d))", "")
+    several = s.rlike(r"[0-9.][^0-9.]+[0-9.]")
     sign = F.when(s.rlike(r"^[^0-9]*-\d"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(s, r"[^0-9.]", "")
     number = F.concat(sign, digits)

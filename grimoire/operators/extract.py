@@ -88,11 +88,14 @@ SCHEMAS = {
     ),
 }
 
-KEY_COLS = ["fetch_id", "chronicle", "kind", "page_key", "url", "fetched_at"]
+KEY_COLS = ["fetch_id", "chronicle", "kind", "page_key", "url", "fetched_at", "search_id", "page_no"]
 
 
 def _out_schema(spark: SparkSession, family: str) -> StructType:
-    base = "fetch_id bigint, chronicle string, kind string, page_key string, url string, fetched_at timestamp"
+    base = (
+        "fetch_id bigint, chronicle string, kind string, page_key string, url string, fetched_at timestamp, "
+        "search_id bigint, page_no int"
+    )
     doc = StructType.fromDDL(SCHEMAS[family])
     full = StructType.fromDDL(base)
     from pyspark.sql.types import StructField
@@ -121,6 +124,8 @@ def _reader(family: str, schema: StructType):
                     "page_key": cols["page_key"][i],
                     "url": cols["url"][i],
                     "fetched_at": cols["fetched_at"][i],
+                    "search_id": cols["search_id"][i],
+                    "page_no": cols["page_no"][i],
                     "doc": doc,
                 })
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
