@@ -286,7 +286,10 @@ def class_profiles_export(spark: SparkSession, data_dir: str) -> DataFrame:
     summ = docs.select("chronicle", "page_key", F.posexplode("doc.summary").alias("pos", "s")).select(
         "chronicle", "page_key", "pos", utrim("s.label").alias("label"), utrim("s.value").alias("value")
     )
-    lab = tr.select(F.col("source").alias("label"), F.col("english").alias("label_en"))
+    labels = summ.select(F.col("label").alias("source")).where(F.col("source").isNotNull()).distinct()
+    lab = translate(labels, glossary(spark, data_dir)).select(
+        F.col("source").alias("label"), F.col("english").alias("label_en")
+    )
     val = tr.select(F.col("source").alias("value"), F.col("english").alias("value_en"))
     summ = summ.join(lab, "label", "left").join(val, "value", "left")
     picked = summ.groupBy("chronicle", "page_key").agg(*[
