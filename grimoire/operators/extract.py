@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grimoire.functions.text import absolute_url
-from grimoire.operators.pages import current_fetch_rows, current_versions
+from grimoire.operators.pages import collapse_copies, current_fetch_rows, current_versions
 from grimoire.sources.tables import wiki_pages
 
 CARD = (
@@ -151,14 +151,14 @@ def current_docs(spark: SparkSession, data_dir: str, kinds: list[str] | str, fam
         kinds = [kinds]
     fetches = wiki_pages(spark, data_dir).where(F.col("kind").isin(kinds))
     rows = current_fetch_rows(fetches, current_versions(fetches))
-    docs = read_pages(rows, family).dropDuplicates(["fetch_id"])
+    docs = collapse_copies(read_pages(rows, family), ["fetch_id"])
     return docs.withColumn("url", absolute_url("url"))
 
 
 def current_docs_from(pages: DataFrame, family: str) -> DataFrame:
     """Like ``current_docs`` but over a given fetch table."""
     rows = current_fetch_rows(pages, current_versions(pages))
-    docs = read_pages(rows, family).dropDuplicates(["fetch_id"])
+    docs = collapse_copies(read_pages(rows, family), ["fetch_id"])
     return docs.withColumn("url", absolute_url("url"))
 
 

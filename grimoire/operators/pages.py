@@ -20,6 +20,19 @@ RATE_LIMIT_MARKER = "429 Too Many Requests"
 INCOMPLETE_BELOW = 5000
 
 
+def collapse_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, keeping the first row's other columns (for rows delivered twice).
+
+    Written as a grouped first() over a struct rather than dropDuplicates, which Spark
+    4.1 mis-plans when the result later feeds an exceptAll.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.groupBy(*keys).agg().select(*keys)
+    agg = df.groupBy(*keys).agg(F.first(F.struct(*others)).alias("_row"))
+    return agg.select(*keys, "_row.*").select(*df.columns)
+
+
 def status_label(html: Column | str = "html", min_chars: int = INCOMPLETE_BELOW) -> Column:
     """missing, rate_limited, not_found, incomplete or ok; the HTTP status is not trusted."""
     h = F.col(html) if isinstance(html, str) else html
@@ -48,7 +61,7 @@ def page_status(fetches: DataFrame) -> DataFrame:
     labelled = with_status(fetches).select(
         "fetch_id", "chronicle", "kind", "page_key", "fetched_at", "status_label", "html_chars"
     )
-    return labelled.dropDuplicates(["fetch_id"])
+    return collapse_copies(labelled, ["fetch_id"])
 
 
 def _latest(cols: list[str]) -> Column:
@@ -100,7 +113,7 @@ def current_fetch_rows(fetches: DataFrame, versions: DataFrame | None = None) ->
 
 def current_pages(fetches: DataFrame) -> DataFrame:
     """The latest usable version of every page, with an absolute url and its fetch count."""
-    rows = current_fetch_rows(fetches).dropDuplicates(["fetch_id"])
+    rows = collapse_copies(current_fetch_rows(fetches), ["fetch_id"])
     return rows.select(
         *PAGE_KEY,
         "fetch_id",
@@ -151,7 +164,8 @@ def page_change_log(fetches: DataFrame) -> DataFrame:
         "fetched_at",
         (status_label("html") == "ok").alias("usable"),
         F.sha2(F.col("html"), 256).alias("digest"),
-    ).dropDuplicates(["fetch_id"])
+    )
+    facts = collapse_copies(facts, ["fetch_id"])
     latest = _latest([])
     per_page = facts.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("n_fetches"),
@@ -220,3 +234,11 @@ def derived_page_key(url: Column | str = "url") -> Column:
     kinds = "|".join(ENTITY_SEGMENTS)
     seg = F.regexp_extract(path, rf"(?:^|/)(?:{kinds})/([^/]+)", 1)
     return F.coalesce(F.nullif(seg, F.lit("")), F.md5(F.encode(u, "UTF-8")))
+
+
+def current_index(fetches: DataFrame) -> DataFrame:
+    """Current pages without their HTML: keys, fetch_id, fetched_at and absolute url."""
+    facts = collapse_copies(fetch_facts(fetches).where("usable"), ["fetch_id"])
+    latest = F.struct(F.col("fetched_at"), F.col("fetch_id"))
+    agg = facts.groupBy(*PAGE_KEY).agg(F.max_by(F.struct("fetch_id", "fetched_at", "url"), latest).alias("p"))
+    return agg.select(*PAGE_KEY, "p.fetch_id", "p.fetched_at", absolute_url(F.col("p.url")).alias("url"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from grimoire.functions.text import absolute_url
 from grimoire.operators.extract import ship_package
-from grimoire.operators.pages import current_fetch_rows, current_versions
+from grimoire.operators.pages import collapse_copies, current_fetch_rows, current_versions
 
 RECORD_SCHEMA = (
     "fetch_id bigint, chronicle string, kind string, page_key string, url string, "
@@ -72,4 +72,4 @@ def extract_records(pages: DataFrame, selector: str, fields: dict[str, str]) ->
     schema = StructType.fromDDL(RECORD_SCHEMA)
     src = rows.select("fetch_id", "chronicle", "kind", "page_key", "url", "html")
     recs = src.mapInArrow(_runner(selector, fields, schema), schema)
-    return recs.dropDuplicates(["fetch_id", "ord"]).withColumn("url", absolute_url("url")).drop("fetch_id")
+    return collapse_copies(recs, ["fetch_id", "ord"]).withColumn("url", absolute_url("url")).drop("fetch_id")

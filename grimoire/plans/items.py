@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import (
-    absolute_url, clean_text, first_int, lenient_number, regex_long, snake_case, squash, utrim,
+    absolute_url, clean_text, first_int, icon_name, lenient_number, regex_long, snake_case, squash, utrim,
 )
 from grimoire.operators import cards
 from grimoire.operators.extract import current_docs
@@ -333,3 +333,93 @@ def sets_rows(docs: DataFrame) -> DataFrame:
 def item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set parts shown on item pages, with clean set names, armor class and a PvP flag."""
     return sets_rows(item_docs(spark, data_dir))
+
+
+def item_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One detail row per item of the work list, with typed stats and every nested section.
+
+    The item pages are parsed once and checkpointed; each section is built from the
+    parsed rows and nested back per item with ordered collect_list.
+    """
+    from grimoire.plans.lists import first_per_id, item_list_export
+    from grimoire.plans.npcs import nest
+    from grimoire.session import reuse
+
+    work = first_per_id(item_list_export(spark, data_dir).where(F.col("id").isNotNull()), "id")
+    docs = reuse(item_docs(spark, data_dir).where(F.col("item_id").isNotNull()))
+    pick = Window.partitionBy("item_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    page = docs.withColumn("_r", F.row_number().over(pick)).where("_r = 1").drop("_r")
+    key = ["item_id"]
+    st = stats_rows(page)
+    typed = st.where(F.col("key").isin("type", "subtype")).groupBy(*key).pivot("key", ["type", "subtype"]).agg(
+        F.max_by("text", "ord")
+    )
+    stats = st.where(F.col("key").isNotNull() & F.col("num").isNotNull()).groupBy(*key, "key").agg(
+        F.max_by("num", "ord").alias("v")
+    ).groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("key", "v"))).alias("stats"))
+    extra = st.where(F.col("num").isNull()).withColumn("k", F.coalesce("key", "raw_label")).groupBy(*key, "k").agg(
+        F.max_by("text", "ord").alias("v")
+    ).groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("extra"))
+    restr = restriction_rows(
+        page.select(*PAGE, F.lit("item").alias("kind"), F.col("item_id").alias("entity_id"), "doc")
+    ).groupBy(F.col("entity_id").alias("item_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("restriction", "allowed"))).alias("restrictions")
+    )
+    sk = nest(skills_rows(page), key, "ord", ["skill_id", "name", "icon", "level", "link"], "skills")
+    eff = effects_rows(page)
+    per_type = eff.groupBy(*key, "stat_type").agg(
+        F.min("line_no").alias("_first"),
+        F.array_sort(F.collect_list(F.struct("line_no", "type", "description"))).alias("_l"),
+    ).select(*key, "stat_type", "_first",
+             F.transform("_l", lambda s: F.struct(s["type"].alias("type"), s["description"].alias("description"))).alias("list"))
+    desc = nest(per_type, key, "_first", ["stat_type", "list"], "description")
+    sets = nest(sets_rows(page), key, "ord",
+                ["set_id", "set_name", "set_icon", "set_grade", "set_class", "set_link", "pvp"], "set")
+    rec = nest(recipes_rows(page), key, "ord",
+               ["recipe_id", "recipe_name", "recipe_icon", "recipe_grade", "recipe_chance", "recipe_link"], "recipes")
+    drops = nest(drops_rows(page), key, "ord",
+                 ["npc_id", "npc_name", "npc_level", "npc_link", "amount", "chance"], "drops")
+    qs = quests_rows(page)
+    qr = nest(qs.where(F.col("role") == "reward"), key, "ord",
+              ["quest_id", "quest_name", "quest_link", "level_min", "level_max"], "quest_rewards")
+    qg = nest(qs.where(F.col("role") == "goal"), key, "ord",
+              ["quest_name", "quest_link", "level_min", "level_max"], "quest_goal")
+    cont = nest(contents_rows(page), key, "ord", ["id", "name", "grade", "icon", "link", "chance"], "contained")
+    cry = nest(crystals_rows(page), key, "ord", ["modification", "crystallization", "fail"], "crystals")
+    aug = augmentation_rows(page)
+    mats = aug.where(F.col("mat_ord") > 0)
+    per_aug = aug.groupBy(*key, "aug_ord").agg(
+        F.first(F.struct(F.col("aug_id").alias("id"), F.col("aug_name").alias("name"), F.col("aug_grade").alias("grade"),
+                         F.col("aug_icon").alias("icon"), F.col("effect").alias("effect"))).alias("aug"),
+    )
+    mat_lists = nest(
+        mats.select(*key, "aug_ord", "mat_ord", F.col("mat_id").alias("id"), F.col("mat_name").alias("name"),
+                    F.col("mat_grade").alias("grade"), F.col("mat_icon").alias("icon"), "amount"),
+        key + ["aug_ord"], "mat_ord", ["id", "name", "grade", "icon", "amount"], "materials",
+    )
+    per_aug = per_aug.join(mat_lists, key + ["aug_ord"], "left")
+    soul = nest(per_aug, key, "aug_ord", ["aug", "materials"], "soul_crystals")
+    head = page.select(
+        "item_id", F.lit(True).alias("_page"),
+        clean_text("doc.title_name").alias("page_name"), clean_text("doc.title_grade").alias("page_grade"),
+        icon_name(F.col("doc.title_img")).alias("page_icon"),
+        clean_text("doc.server_tab").alias("page_chronicle"),
+    )
+    out = work.withColumnRenamed("id", "item_id").join(head, "item_id", "left")
+    for part in (typed, stats, extra, restr, sk, desc, sets, rec, drops, qr, qg, cont, cry, soul):
+        out = out.join(part, "item_id", "left")
+
+    def none_if_empty(c: str) -> Column:
+        return F.when(F.size(F.col(c)) > 0, F.col(c))
+
+    return out.select(
+        "item_id",
+        F.coalesce("page_name", "name").alias("item_name"),
+        F.coalesce("page_grade", "grade").alias("item_grade"),
+        F.coalesce("page_icon", "icon").alias("item_icon"),
+        F.coalesce("page_chronicle", "chronicle").alias("chronicle"),
+        "type", "subtype", "link", "stats", "extra", "restrictions",
+        *[none_if_empty(c).alias(c) for c in
+          ("skills", "description", "set", "recipes", "drops", "quest_rewards", "quest_goal", "contained",
+           "crystals", "soul_crystals")],
+    )

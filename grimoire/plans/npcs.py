@@ -57,21 +57,22 @@ def npc_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drops_rows(docs: DataFrame) -> DataFrame:
-    x = docs.select(*PAGE, "npc_id", F.posexplode("doc.drops").alias("pos", "r"))
+    carry = [c for c in ("_fid",) if c in docs.columns]
+    x = docs.select(*carry, *PAGE, "npc_id", F.posexplode("doc.drops").alias("pos", "r"))
     row_text = F.col("r.row_text")
     header_value = F.regexp_extract(row_text, r"(?i)Group chance:\s*(.*)$", 1)
     is_header = F.col("r.card").isNull() & F.coalesce(row_text.rlike(r"(?i)Group chance:"), F.lit(False))
     x = x.withColumns({"source": F.col("r.source"), "is_header": is_header})
-    w = Window.partitionBy(*PAGE, "source").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*carry, *PAGE, "source").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     group = F.last(F.when(F.col("is_header"), F.struct(strict_number(utrim(header_value)).alias("g"))), True).over(w)
     x = x.withColumn("grp", group).where(F.col("r.card").isNotNull())
-    order = Window.partitionBy(*PAGE, "source").orderBy("pos")
+    order = Window.partitionBy(*carry, *PAGE, "source").orderBy("pos")
     c = F.col("r.card")
     f = cards.fields(c)
     amount = utrim("r.amount")
     chance = utrim("r.chance")
     return x.select(
-        *PAGE, "npc_id", "source", F.row_number().over(order).cast("int").alias("ord"),
+        *carry, *PAGE, "npc_id", "source", F.row_number().over(order).cast("int").alias("ord"),
         f["entity_id"].alias("id"), F.nullif(utrim(c["own"]), F.lit("")).alias("name"),
         f["grade"].alias("grade"), f["link"].alias("url"), f["icon"].alias("icon"),
         amount.alias("amount_raw"), strict_number(amount).alias("amount_num"),
