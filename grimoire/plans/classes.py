@@ -312,3 +312,117 @@ def class_profiles_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "chronicle", "page_key", "class_name", "class_icon", "class_image", "description_ru", "description_en",
         "role", "weapon", "armor", "str", "dex", "con", "int", "wit", "men",
     )
+
+
+def xml_attr(c: Column) -> Column:
+    """Text escaped for an XML attribute value."""
+    v = F.replace(c, F.lit("&"), F.lit("&amp;"))
+    for a, b in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        v = F.replace(v, F.lit(a), F.lit(b))
+    return v
+
+
+def _attrs(*pairs: tuple[str, Column]) -> Column:
+    parts = [F.when(c.isNotNull(), F.concat(F.lit(f' {n}="'), xml_attr(c.cast("string")), F.lit('"'))).otherwise(F.lit(""))
+             for n, c in pairs]
+    return F.concat(*parts)
+
+
+def _sort_key(node_id: Column) -> Column:
+    return F.array_join(F.transform(F.split(node_id, r"\."), lambda p: F.lpad(p, 6, "0")), ".")
+
+
+def tree_xml_lines(nodes: DataFrame, skills: DataFrame | None = None) -> DataFrame:
+    """Open, close and leaf tag lines of each chronicle's tree, with a sort key per line.
+
+    Lines are ordered by a key built from the zero-padded node path, so a plain sort
+    (range partitioned, not one group) yields the nested document.
+    """
+    kids = nodes.where(F.col("parent_id").isNotNull()).select(
+        F.col("chronicle").alias("_c"), F.col("parent_id").alias("_p")
+    ).distinct()
+    n = nodes.join(kids, nodes["chronicle"].eqNullSafe(kids["_c"]) & (nodes["node_id"] == kids["_p"]), "left")
+    has_kids = F.col("_p").isNotNull()
+    if skills is not None:
+        sk = skills.select(F.col("chronicle").alias("_sc"), F.col("class_page_key").alias("_sk")).distinct()
+        n = n.withColumn("_key", class_page_key(F.col("name"), F.col("node_id")))
+        n = n.join(sk, n["chronicle"].eqNullSafe(sk["_sc"]) & (n["_key"] == sk["_sk"]), "left")
+        has_kids = has_kids | F.col("_sk").isNotNull()
+    indent = F.repeat(F.lit("  "), F.col("depth") + 1)
+    attrs = _attrs(("name", F.col("name")), ("link", F.col("link")), ("icon", F.col("icon")))
+    key = _sort_key(F.col("node_id"))
+    open_line = F.concat(indent, F.lit("<"), F.col("kind"), attrs, F.when(has_kids, F.lit(">")).otherwise(F.lit("/>")))
+    close_line = F.when(has_kids, F.concat(indent, F.lit("</"), F.col("kind"), F.lit(">")))
+    lines = n.select(
+        "chronicle",
+        F.explode(F.array(
+            F.struct(key.alias("k"), open_line.alias("line")),
+            F.struct(F.concat(key, F.lit("~")).alias("k"), close_line.alias("line")),
+        )).alias("x"),
+    ).select("chronicle", "x.k", "x.line").where(F.col("line").isNotNull())
+    if skills is not None:
+        s = skills.join(
+            nodes.select(F.col("chronicle").alias("_nc"), "node_id", "depth",
+                         class_page_key(F.col("name"), F.col("node_id")).alias("_key")),
+            (skills["chronicle"].eqNullSafe(F.col("_nc"))) & (skills["class_page_key"] == F.col("_key")),
+        )
+        base = _sort_key(F.col("node_id"))
+        lvl_indent = F.repeat(F.lit("  "), F.col("depth") + 2)
+        level_open = s.select(
+            "chronicle", F.concat(base, F.lit("#"), F.lpad(F.col("level").cast("string"), 6, "0"), F.lit("!")).alias("k"),
+            F.concat(lvl_indent, F.lit('<level value="'), F.col("level").cast("string"), F.lit('">')).alias("line"),
+        ).distinct()
+        level_close = s.select(
+            "chronicle", F.concat(base, F.lit("#"), F.lpad(F.col("level").cast("string"), 6, "0"), F.lit("~")).alias("k"),
+            F.concat(lvl_indent, F.lit("</level>")).alias("line"),
+        ).distinct()
+        skill_line = s.select(
+            "chronicle",
+            F.concat(base, F.lit("#"), F.lpad(F.col("level").cast("string"), 6, "0"), F.lit("#"),
+                     F.lpad(F.col("ord").cast("string"), 6, "0")).alias("k"),
+            F.concat(F.repeat(F.lit("  "), F.col("depth") + 3), F.lit("<skill"),
+                     _attrs(("id", F.col("id")), ("name", F.col("name")), ("level", F.col("skill_level")),
+                            ("icon", F.col("icon")), ("url", F.col("url"))), F.lit("/>")).alias("line"),
+        )
+        lines = lines.unionByName(level_open).unionByName(level_close).unionByName(skill_line)
+    chronicles = nodes.select("chronicle").distinct()
+    frame = chronicles.select(
+        "chronicle",
+        F.explode(F.array(
+            F.struct(F.lit(" ").alias("k"), F.lit('<?xml version="1.0" encoding="utf-8"?>').alias("line")),
+            F.struct(F.lit("!").alias("k"), F.lit("<classes>").alias("line")),
+            F.struct(F.lit("~~").alias("k"), F.lit("</classes>").alias("line")),
+        )).alias("x"),
+    ).select("chronicle", "x.k", "x.line")
+    return lines.unionByName(frame)
+
+
+def class_tree_xml_export(spark: SparkSession, data_dir: str, with_skills: bool = False) -> DataFrame:
+    """Each chronicle's class tree as nested, indented XML lines (optionally with level skills).
+
+    Returns (chronicle, line_no, line); write the lines of one chronicle in line_no
+    order to get its document.
+    """
+    nodes = class_tree_nodes(spark, data_dir)
+    skills = class_level_skills(spark, data_dir) if with_skills else None
+    lines = tree_xml_lines(nodes, skills)
+    w = Window.partitionBy("chronicle").orderBy("k")
+    return lines.select("chronicle", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+
+
+def class_tree_skills_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruned class tree with per-level skills and the skill summary attached to every class."""
+    nodes = prune(class_tree_nodes(spark, data_dir), dead_class_pages(spark, data_dir))
+    levels = nest_levels(class_level_skills(spark, data_dir)).select(
+        F.col("chronicle").alias("_lc"), F.col("class_page_key").alias("_lk"), "levels"
+    )
+    summary = class_skill_summary(spark, data_dir)
+    per_cat = nest(summary, ["chronicle", "page_key", "tab", "category"], "ord",
+                   ["id", "name", "level", "icon", "icon_panel", "url", "tooltip"], "skills")
+    summ = per_cat.groupBy(F.col("chronicle").alias("_sc"), F.col("page_key").alias("_sk")).agg(
+        F.array_sort(F.collect_list(F.struct("tab", "category", "skills"))).alias("summary")
+    )
+    n = nodes.withColumn("class_page_key", F.when(F.col("kind") == "class", class_page_key(F.col("name"), F.col("node_id"))))
+    n = n.join(levels, n["chronicle"].eqNullSafe(levels["_lc"]) & (n["class_page_key"] == levels["_lk"]), "left")
+    n = n.join(summ, n["chronicle"].eqNullSafe(summ["_sc"]) & (n["class_page_key"] == summ["_sk"]), "left")
+    return n.select(*NODE_COLS, "class_page_key", "levels", "summary")

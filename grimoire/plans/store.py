@@ -92,3 +92,104 @@ def search_page_urls(spark: SparkSession, data_dir: str, origin: str = SITE_ORIG
         "race",
         F.col("page_size").cast("int"),
     )
+
+
+# Reference SQL (DuckDB) stating what the page-store jobs return, used by the tests.
+
+_STATUS_CASE = """
+  CASE WHEN html IS NULL OR html = '' THEN 'missing'
+       WHEN contains(html, '429 Too Many Requests') THEN 'rate_limited'
+       WHEN contains(lower(html), '404') AND contains(lower(html), 'not found') THEN 'not_found'
+       WHEN length(html) < 5000 THEN 'incomplete'
+       ELSE 'ok' END"""
+
+PAGE_STATUS_SQL = f"""
+SELECT DISTINCT fetch_id, chronicle, kind, page_key, fetched_at,
+  {_STATUS_CASE} AS status_label,
+  CAST(coalesce(length(html), 0) AS INTEGER) AS html_chars
+FROM wiki_pages
+"""
+
+CURRENT_PAGES_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT fetch_id, chronicle, kind, page_key, fetched_at, url, html, {_STATUS_CASE} = 'ok' AS usable
+  FROM wiki_pages),
+n AS (SELECT chronicle, kind, page_key, count(DISTINCT fetch_id) AS n_fetches FROM f GROUP BY ALL),
+c AS (SELECT * FROM f WHERE usable
+      QUALIFY row_number() OVER (PARTITION BY chronicle, kind, page_key ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT c.chronicle, c.kind, c.page_key, c.fetch_id, c.fetched_at,
+  CASE WHEN starts_with(c.url, '/') THEN 'https://lorewiki.example' || c.url ELSE c.url END AS url,
+  c.html, n.n_fetches
+FROM c JOIN n ON c.chronicle IS NOT DISTINCT FROM n.chronicle AND c.kind = n.kind AND c.page_key = n.page_key
+"""
+
+PAGE_REFRESH_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT fetch_id, chronicle, kind, page_key, fetched_at,
+    {_STATUS_CASE} = 'ok' AS usable,
+    stored_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AS fresh
+  FROM wiki_pages),
+p AS (SELECT chronicle, kind, page_key,
+        bool_or(fresh) AS has_fresh, bool_or(fresh AND usable) AS fresh_ok, bool_or(NOT fresh AND usable) AS stored_ok
+      FROM f GROUP BY ALL),
+pick AS (SELECT * FROM f WHERE usable
+         QUALIFY row_number() OVER (PARTITION BY chronicle, kind, page_key, fresh ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT p.chronicle, p.kind, p.page_key,
+  CASE WHEN p.fresh_ok THEN 'fresh' WHEN p.stored_ok THEN 'stored' ELSE 'none' END AS source,
+  CASE WHEN p.fresh_ok THEN fr.fetch_id WHEN p.stored_ok THEN st.fetch_id END AS fetch_id,
+  CASE WHEN p.fresh_ok THEN fr.fetched_at WHEN p.stored_ok THEN st.fetched_at END AS fetched_at,
+  p.has_fresh AND NOT p.fresh_ok AS fresh_failed
+FROM p
+LEFT JOIN pick fr ON fr.fresh AND fr.chronicle IS NOT DISTINCT FROM p.chronicle AND fr.kind = p.kind AND fr.page_key = p.page_key
+LEFT JOIN pick st ON NOT st.fresh AND st.chronicle IS NOT DISTINCT FROM p.chronicle AND st.kind = p.kind AND st.page_key = p.page_key
+"""
+
+PAGE_CHANGE_LOG_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT fetch_id, chronicle, kind, page_key, fetched_at, html, {_STATUS_CASE} = 'ok' AS usable
+  FROM wiki_pages),
+cur AS (SELECT chronicle, kind, page_key, html FROM f WHERE usable
+        QUALIFY row_number() OVER (PARTITION BY chronicle, kind, page_key ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+agg AS (SELECT chronicle, kind, page_key, count(*) AS n_fetches, count(*) FILTER (WHERE usable) AS n_usable,
+          count(DISTINCT html) FILTER (WHERE usable) AS n_versions,
+          min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+        FROM f GROUP BY ALL)
+SELECT a.chronicle, a.kind, a.page_key, a.n_fetches, a.n_usable, a.n_versions, a.first_fetched_at,
+  (SELECT min(f.fetched_at) FROM f WHERE f.usable AND f.html = c.html AND f.chronicle IS NOT DISTINCT FROM c.chronicle
+     AND f.kind = c.kind AND f.page_key = c.page_key) AS current_since,
+  a.last_fetched_at
+FROM agg a JOIN cur c ON a.chronicle IS NOT DISTINCT FROM c.chronicle AND a.kind = c.kind AND a.page_key = c.page_key
+"""
+
+CRAWL_COVERAGE_SQL = f"""
+WITH r AS (SELECT fetch_id, chronicle, kind, page_key, {_STATUS_CASE} AS s FROM wiki_pages),
+d AS (SELECT DISTINCT fetch_id, chronicle, kind, page_key, s FROM r)
+SELECT g.chronicle, g.kind, g.rows, d2.fetches, d2.pages, d2.usable_pages, d2.rate_limited, d2.not_found,
+  d2.incomplete, d2.missing
+FROM (SELECT chronicle, kind, count(*) AS rows FROM r GROUP BY ALL) g
+JOIN (SELECT chronicle, kind, count(DISTINCT fetch_id) AS fetches, count(DISTINCT page_key) AS pages,
+        count(DISTINCT page_key) FILTER (WHERE s = 'ok') AS usable_pages,
+        count(DISTINCT fetch_id) FILTER (WHERE s = 'rate_limited') AS rate_limited,
+        count(DISTINCT fetch_id) FILTER (WHERE s = 'not_found') AS not_found,
+        count(DISTINCT fetch_id) FILTER (WHERE s = 'incomplete') AS incomplete,
+        count(DISTINCT fetch_id) FILTER (WHERE s = 'missing') AS missing
+      FROM d GROUP BY ALL) d2
+ON g.chronicle IS NOT DISTINCT FROM d2.chronicle AND g.kind = d2.kind
+"""
+
+URL_PAGE_KEYS_SQL = """
+SELECT url, coalesce(
+  nullif(regexp_extract(regexp_replace(split_part(url, '?', 1), '^[a-zA-Z]+://[^/]*', ''),
+                        '(^|/)(item|npc|quest|recipe|skill|class)/([^/]+)', 3), ''),
+  md5(url)) AS derived_key
+FROM (SELECT DISTINCT url FROM wiki_pages)
+"""
+
+SEARCH_PAGE_URLS_SQL = """
+SELECT CAST(search_id AS BIGINT) AS search_id, CAST(n AS INTEGER) AS page_no,
+  'https://lorewiki.example/search/' || kind || '?sid=' || CAST(search_id AS VARCHAR) || '&page=' || CAST(n AS VARCHAR) AS url,
+  CAST(level_min AS INTEGER) AS level_min, CAST(level_max AS INTEGER) AS level_max, race,
+  CAST(page_size AS INTEGER) AS page_size
+FROM search_settings, range(1, max_pages + 1) t(n)
+WHERE max_pages >= 1
+"""
