@@ -16,13 +16,17 @@ JOB_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
-def build_session(master: str = "local[8]", app: str = "grimoire", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+def build_session(
+    master: str = "local[8]", app: str = "grimoire", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """Create (or reuse) a local session with the job settings applied."""
     builder = SparkSession.builder.master(master).appName(app)
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in JOB_CONF.items():

@@ -26,7 +26,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Rows of the fetch table are whole HTML pages (tens of KB each), so the columnar
+# Parquet reader's batch is sized in rows accordingly: 4096 rows per batch would hold
+# hundreds of MB per task.
+WIDE_ROW_BATCH = "256"
+
+
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Lower the columnar reader batch for page scans unless the session already chose one."""
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    if spark.conf.get(key, "4096") == "4096":
+        spark.conf.set(key, WIDE_ROW_BATCH)
+
+
 def wiki_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_for_wide_rows(spark)
     return read_table(spark, data_dir, WIKI_PAGES)
 
 

@@ -25,7 +25,10 @@ FACT_COLS = ["fetch_id", "chronicle", "kind", "page_key", "url", "fetched_at", "
 
 def fetch_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
     """The fetch table as a file stream (new Parquet files in the folder become new rows)."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{WIKI_PAGES}.parquet")).schema
+    from grimoire.sources.tables import tune_for_wide_rows
+
+    tune_for_wide_rows(spark)
+    schema = spark.read.parquet(os.path.join(data_dir, f"{WIKI_PAGES}*.parquet")).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{WIKI_PAGES}*.parquet")
