@@ -1,9 +1,9 @@
 """A small, forgiving HTML tree for use inside Spark tasks.
 
 Pages are messy: unclosed ``<p>``, ``<li>`` and table cells, ``</p>`` inside
-script strings, comments and entities. The standard library tokenizer reads
-script and style bodies as raw text and decodes entities; the builder below
-closes elements the way browsers do for the cases seen on the site.
+script strings, comments and entities. One regex scan tokenizes the page (script
+and style bodies are raw text, entities are decoded); the builder below closes
+elements the way browsers do for the cases seen on the site.
 
 Only what extraction needs is kept: tag, attributes, children in order, and a
 document position. Selectors support tag, ``#id``, ``.class`` and ``[attr]``
@@ -13,7 +13,7 @@ tests joined by descendant (space) or child (``>``) steps.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that never have content.
 VOID_TAGS = frozenset(
@@ -29,16 +29,37 @@ SCOPE_TAGS = frozenset("html body table td th div ul ol".split())
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "parent", "children", "pos", "classes")
+    __slots__ = ("tag", "_raw", "_attrs", "_classes", "parent", "children", "pos")
 
     def __init__(self, tag, attrs, parent, pos):
         self.tag = tag
-        self.attrs = attrs
+        # attrs is a dict or the raw attribute text of the tag, parsed on first use.
+        if isinstance(attrs, dict):
+            self._raw, self._attrs = None, attrs
+        else:
+            self._raw, self._attrs = attrs, None
+        self._classes = None
         self.parent = parent
         self.children = []
         self.pos = pos
-        cls = attrs.get("class")
-        self.classes = frozenset(cls.split()) if cls else frozenset()
+
+    @property
+    def attrs(self):
+        if self._attrs is None:
+            self._attrs = dict(_attrs(self._raw)) if self._raw else {}
+        return self._attrs
+
+    @attrs.setter
+    def attrs(self, value):
+        self._attrs = value
+        self._classes = None
+
+    @property
+    def classes(self):
+        if self._classes is None:
+            cls = self.attrs.get("class")
+            self._classes = frozenset(cls.split()) if cls else frozenset()
+        return self._classes
 
     def get(self, name, default=None):
         return self.attrs.get(name, default)
@@ -126,14 +147,75 @@ class Element:
         return "".join(out)
 
 
-class _Builder(HTMLParser):
+# One scan over the page: comments, declarations, end tags and start tags. Text between
+# matches is character data; a '<' that starts no tag stays text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>"
+    r"|<\?[^>]*>"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:\s*[^\s=/>\"']+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))?|\s*/(?!>))*)\s*(/?)>",
+    re.S,
+)
+_ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+RAW_TEXT_TAGS = ("script", "style")
+
+
+def _attrs(text: str) -> list[tuple[str, str]]:
+    out = []
+    for m in _ATTR.finditer(text):
+        v = m.group(2)
+        if v is None:
+            v = m.group(3)
+        if v is None:
+            v = m.group(4)
+        if v is None:
+            v = ""
+        elif "&" in v:
+            v = unescape(v)
+        out.append((m.group(1).lower(), v))
+    return out
+
+
+class _Builder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#root", {}, None, -1)
         self.stack = [self.root]
         self.count = 0
         self.all = []
 
+    def feed(self, html: str) -> None:
+        pos = 0
+        n = len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                self.handle_data(html[pos:])
+                break
+            if m.start() > pos:
+                self.handle_data(html[pos:m.start()])
+            pos = m.end()
+            end_tag, start_tag = m.group(1), m.group(2)
+            if end_tag is not None:
+                self.handle_endtag(end_tag.lower())
+            elif start_tag is not None:
+                tag = start_tag.lower()
+                attrs = m.group(3) or None
+                if m.group(4):
+                    self.handle_startendtag(tag, attrs)
+                else:
+                    self.handle_starttag(tag, attrs)
+                    if tag in RAW_TEXT_TAGS:
+                        close = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
+                        stop = close.start() if close else n
+                        if stop > pos:
+                            self.stack[-1].children.append(html[pos:stop])
+                        pos = close.end() if close else n
+                        self.handle_endtag(tag)
+
+    def close(self) -> None:
+        return None
+
     def _open_index(self, tag, bounds):
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
@@ -175,7 +257,7 @@ class _Builder(HTMLParser):
             if i > 0:
                 self._close_to(i)
         parent = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent, self.count)
+        el = Element(tag, attrs, parent, self.count)
         self.count += 1
         self.all.append(el)
         parent.children.append(el)
@@ -196,6 +278,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if "&" in data:
+            data = unescape(data)
         self.stack[-1].children.append(data)
 
 
