@@ -38,15 +38,20 @@ def clean_header(c: Column) -> Column:
 
 
 def _record_map(recs: DataFrame) -> DataFrame:
-    names = F.transform("header", lambda h: clean_header(h))
-    n = F.least(F.size("header"), F.size("fields"))
+    """Each record as a map from its file's cleaned header names to field text.
+
+    Names and entries are computed once as columns, then a repeated name keeps its
+    later column.
+    """
+    with_names = recs.withColumn("_names", F.transform("header", lambda h: clean_header(h)))
+    n = F.least(F.size("_names"), F.size("fields"))
     idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    entries = F.transform(idx, lambda i: F.struct(F.get(names, i).alias("k"), F.get(F.col("fields"), i).alias("v")))
-    # A name repeated in one header: the later column wins.
-    entries = F.filter(
-        entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, 1 << 30), lambda x: x["k"] == e["k"])
+    with_entries = with_names.withColumn(
+        "_e", F.transform(idx, lambda i: F.struct(F.get(F.col("_names"), i).alias("k"), F.get(F.col("fields"), i).alias("v")))
     )
-    return recs.withColumn("rec", F.map_from_entries(entries))
+    keys = F.transform("_e", lambda e: e["k"])
+    last = F.filter("_e", lambda e, i: F.array_position(F.reverse(keys), e["k"]) == F.size("_e") - i)
+    return with_entries.withColumn("rec", F.map_from_entries(last)).drop("_names", "_e")
 
 
 def _int(c: Column) -> Column:
