@@ -166,16 +166,20 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable by Python workers (once per Spark context).
+    """Make the package importable by Python workers of a local session.
 
-    The package is zipped from its installed location and added with addPyFile, the
-    standard way to ship Python code to executors.
+    In local mode the package is zipped once per Spark context and added with
+    addPyFile. On a cluster the package is expected on the executors already, shipped
+    the standard way (``spark-submit --py-files`` or ``spark.submit.pyFiles``), so no
+    machine-local file is involved.
     """
     import os
     import tempfile
     import zipfile
 
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     key = id(sc._jsc)
     if key in _SHIPPED:
         return

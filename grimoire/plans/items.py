@@ -55,14 +55,8 @@ def _alias_map() -> Column:
     return F.create_map(*[F.lit(x) for kv in STAT_ALIASES.items() for x in kv])
 
 
-def stats_rows(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*PAGE, "item_id", F.posexplode("doc.stats").alias("pos", "s"))
-    rows = rows.select(
-        *PAGE, "item_id", (F.col("pos") + 1).cast("int").alias("ord"),
-        utrim("s.label").alias("raw_label"), squash("s.value").alias("value"),
-    )
-    label = F.col("raw_label")
-    value = F.col("value")
+def stat_entry_array(label: Column, value: Column) -> Column:
+    """Typed (key, num, text) entries of one stats row; shots, shield and type give two."""
     key = F.coalesce(F.try_element_at(_alias_map(), label), snake_case(label))
     # Soul/spiritshot 'a / b': two integers, zero is NULL, one bad part nulls both.
     parts = F.split(value, "/")
@@ -83,7 +77,7 @@ def stats_rows(docs: DataFrame) -> DataFrame:
     def entry(k, num, text):
         return F.struct(k.alias("key"), num.alias("num"), text.alias("text"))
 
-    entries = (
+    return (
         F.when(label == SHOTS_LABEL, F.array(
             entry(F.lit("soulshot_consumption"), shot(a), a),
             entry(F.lit("spiritshot_consumption"), shot(b), b),
@@ -98,6 +92,15 @@ def stats_rows(docs: DataFrame) -> DataFrame:
         ))
         .otherwise(F.array(entry(key, lenient_number(value), value)))
     )
+
+
+def stats_rows(docs: DataFrame) -> DataFrame:
+    rows = docs.select(*PAGE, "item_id", F.posexplode("doc.stats").alias("pos", "s"))
+    rows = rows.select(
+        *PAGE, "item_id", (F.col("pos") + 1).cast("int").alias("ord"),
+        utrim("s.label").alias("raw_label"), squash("s.value").alias("value"),
+    )
+    entries = stat_entry_array(F.col("raw_label"), F.col("value"))
     out = rows.select(*PAGE, "item_id", "ord", "raw_label", F.explode(entries).alias("e"))
     return out.select(*PAGE, "item_id", "ord", "raw_label", "e.key", "e.num", "e.text")
 
@@ -161,105 +164,128 @@ def item_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return restriction_rows(both)
 
 
-def _cards_rows(docs: DataFrame, path: str) -> DataFrame:
-    x = docs.select(*PAGE, "item_id", F.posexplode(path).alias("pos", "c"))
-    return x.withColumn("ord", (F.col("pos") + 1).cast("int"))
+def entry_rows(docs: DataFrame, path: str, build, keep=None) -> DataFrame:
+    """One row per element of an array of the parsed page, shaped by an element builder.
 
+    ord is the element's 1-based position in the array; keep drops shaped elements
+    after numbering.
+    """
+    entries = F.transform(path, lambda x, i: F.struct((i + 1).cast("int").alias("_ord"), build(x).alias("e")))
+    if keep is not None:
+        entries = F.filter(entries, lambda t: keep(t["e"]))
+    x = docs.select(*PAGE, "item_id", F.explode(entries).alias("t"))
+    return x.select(*PAGE, "item_id", F.col("t._ord").alias("ord"), "t.e.*")
 
-def recipes_rows(docs: DataFrame) -> DataFrame:
-    x = _cards_rows(docs, "doc.recipes")
-    f = cards.fields(F.col("c"))
+
+def recipe_entry(c: Column) -> Column:
+    f = cards.fields(c)
     name = F.regexp_replace(f["name"], r"^Recipe:\s*", "")
     name = clean_text(F.regexp_replace(name, r"\(\s*\d+(?:[.,]\d+)?\s*%?\s*\)", ""))
-    return x.select(
-        *PAGE, "item_id", "ord",
+    return F.struct(
         regex_long(f["link"], r"/item/(\d+)-").alias("recipe_id"),
         name.alias("recipe_name"),
         f["icon"].alias("recipe_icon"),
         f["grade"].alias("recipe_grade"),
-        regex_long(F.col("c.text"), r"\((\d+)\s*%\)").alias("recipe_chance"),
+        regex_long(c["text"], r"\((\d+)\s*%\)").alias("recipe_chance"),
         f["link"].alias("recipe_link"),
     )
 
 
+def recipes_rows(docs: DataFrame) -> DataFrame:
+    return entry_rows(docs, "doc.recipes", recipe_entry)
+
+
 def item_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipe cards beside 'Recipes' on item pages, with cleaned name, grade and chance."""
     return recipes_rows(item_docs(spark, data_dir))
 
 
-def skills_rows(docs: DataFrame) -> DataFrame:
-    x = _cards_rows(docs, "doc.skills")
-    f = cards.fields(F.col("c"))
+def skill_entry(c: Column) -> Column:
+    f = cards.fields(c)
     name = F.regexp_replace(f["name"], r"(?i)Lv\.\s*\d+", "")
     name = clean_text(F.regexp_replace(name, r"(?i)\(\s*Grade\s+[^)]*\)", ""))
-    return x.select(
-        *PAGE, "item_id", "ord",
+    return F.struct(
         regex_long(f["link"], r"/skill/(\d+)-").alias("skill_id"),
         name.alias("name"),
         f["icon"].alias("icon"),
-        regex_long(F.col("c.text"), r"Lv\.\s*(\d+)").alias("level"),
+        regex_long(c["text"], r"Lv\.\s*(\d+)").alias("level"),
         f["link"].alias("link"),
     )
 
 
+def skills_rows(docs: DataFrame) -> DataFrame:
+    return entry_rows(docs, "doc.skills", skill_entry)
+
+
 def item_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills granted by items, with the skill level and a name free of level and grade notes."""
     return skills_rows(item_docs(spark, data_dir))
 
 
-def drops_rows(docs: DataFrame) -> DataFrame:
-    x = docs.select(*PAGE, "item_id", F.posexplode("doc.drops").alias("pos", "d"))
-    c = F.col("d.card")
-    f = cards.fields(c)
-    amount = F.nullif(utrim(F.regexp_replace(F.col("d.amount"), r"[^0-9\- ]", "")), F.lit(""))
-    return x.select(
-        *PAGE, "item_id", (F.col("pos") + 1).cast("int").alias("ord"),
+def drop_entry(d: Column) -> Column:
+    f = cards.fields(d["card"])
+    amount = F.nullif(utrim(F.regexp_replace(d["amount"], r"[^0-9\- ]", "")), F.lit(""))
+    return F.struct(
         regex_long(f["link"], r"/npc/(\d+)-").alias("npc_id"),
         clean_text(F.regexp_replace(f["name"], r"Lv\.\s*\d+", "")).alias("npc_name"),
         regex_long(f["additional"], r"Lv\.\s*(\d+)").alias("npc_level"),
         f["link"].alias("npc_link"),
         amount.alias("amount"),
-        lenient_number(F.regexp_replace(F.col("d.chance"), "%", "")).alias("chance"),
+        lenient_number(F.regexp_replace(d["chance"], "%", "")).alias("chance"),
     )
 
 
+def drops_rows(docs: DataFrame) -> DataFrame:
+    return entry_rows(docs, "doc.drops", drop_entry)
+
+
 def item_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which NPCs drop each item, with amount text and chance."""
     return drops_rows(item_docs(spark, data_dir))
 
 
-def crystals_rows(docs: DataFrame) -> DataFrame:
-    x = docs.select(*PAGE, "item_id", F.posexplode("doc.crystals").alias("pos", "r"))
-    return x.select(
-        *PAGE, "item_id", (F.col("pos") + 1).cast("int").alias("ord"),
-        lenient_number("r.a").alias("modification"),
-        lenient_number("r.b").alias("crystallization"),
-        lenient_number("r.c").alias("fail"),
+def crystal_entry(r: Column) -> Column:
+    return F.struct(
+        lenient_number(r["a"]).alias("modification"),
+        lenient_number(r["b"]).alias("crystallization"),
+        lenient_number(r["c"]).alias("fail"),
     )
 
 
+def crystals_rows(docs: DataFrame) -> DataFrame:
+    return entry_rows(docs, "doc.crystals", crystal_entry)
+
+
 def item_crystals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crystals gained and lost per enchant modification."""
     return crystals_rows(item_docs(spark, data_dir))
 
 
-def quests_rows(docs: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*PAGE, "role").orderBy("pos")
-    x = docs.select(*PAGE, "item_id", F.posexplode("doc.quests").alias("pos", "q")).select(
-        *PAGE, "item_id", "pos", F.col("q.role").alias("role"), "q"
-    )
-    rng = utrim("q.range")
+def quest_entry(q: Column, with_id: bool = True) -> Column:
+    rng = utrim(q["range"])
     ranged = rng.rlike(r"^\d+\s*~\s*\d+$")
     lone = rng.rlike(r"^\d+$")
-    link = absolute_url(F.col("q.href"))
-    return x.select(
-        *PAGE, "item_id", "role", F.row_number().over(w).cast("int").alias("ord"),
-        F.when(F.col("role") == "reward", regex_long(link, r"/quest/(\d+)-")).alias("quest_id"),
-        clean_text("q.name").alias("quest_name"),
+    link = absolute_url(q["href"])
+    fields = [
+        clean_text(q["name"]).alias("quest_name"),
         link.alias("quest_link"),
         F.when(ranged | lone, regex_long(rng, r"^(\d+)")).alias("level_min"),
         F.when(ranged, regex_long(rng, r"~\s*(\d+)$")).alias("level_max"),
-    )
+    ]
+    if with_id:
+        fields.insert(0, F.when(q["role"] == "reward", regex_long(link, r"/quest/(\d+)-")).alias("quest_id"))
+    return F.struct(*fields)
+
+
+def quests_rows(docs: DataFrame) -> DataFrame:
+    parts = []
+    for role in ("reward", "goal"):
+        x = docs.select(
+            *PAGE, "item_id",
+            F.posexplode(F.transform(F.filter("doc.quests", lambda q: q["role"] == role), lambda q: quest_entry(q))).alias("pos", "e"),
+        )
+        parts.append(x.select(*PAGE, "item_id", F.lit(role).alias("role"), (F.col("pos") + 1).cast("int").alias("ord"), "e.*"))
+    return parts[0].unionByName(parts[1])
 
 
 def item_quests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,18 +293,20 @@ def item_quests(spark: SparkSession, data_dir: str) -> DataFrame:
     return quests_rows(item_docs(spark, data_dir))
 
 
-def contents_rows(docs: DataFrame) -> DataFrame:
-    x = docs.select(*PAGE, "item_id", F.posexplode("doc.contained").alias("pos", "r"))
-    f = cards.fields(F.col("r.card"))
-    chance = F.regexp_replace(F.regexp_extract(F.col("r.cell"), r"\(\s*([0-9][0-9.,]*)\s*%?\s*\)", 1), ",", ".")
-    return x.select(
-        *PAGE, "item_id", (F.col("pos") + 1).cast("int").alias("ord"),
+def content_entry(r: Column) -> Column:
+    f = cards.fields(r["card"])
+    chance = F.regexp_replace(F.regexp_extract(r["cell"], r"\(\s*([0-9][0-9.,]*)\s*%?\s*\)", 1), ",", ".")
+    return F.struct(
         f["entity_id"].alias("id"), f["name"].alias("name"), f["grade"].alias("grade"),
         f["icon"].alias("icon"), f["link"].alias("link"),
         F.nullif(chance, F.lit("")).try_cast("double").alias("chance"),
     )
 
 
+def contents_rows(docs: DataFrame) -> DataFrame:
+    return entry_rows(docs, "doc.contained", content_entry)
+
+
 def item_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a container item holds, with each content's chance."""
     return contents_rows(item_docs(spark, data_dir))
@@ -313,21 +341,21 @@ def item_augmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return augmentation_rows(item_docs(spark, data_dir))
 
 
-def sets_rows(docs: DataFrame) -> DataFrame:
-    x = _cards_rows(docs, "doc.sets")
-    f = cards.fields(F.col("c"))
+def set_entry(c: Column) -> Column:
+    f = cards.fields(c)
     name = F.regexp_replace(f["name"], r"\{PvP\}", "")
     name = clean_text(F.regexp_replace(name, r"\s*-\s*Set\s*$", ""))
-    pvp = F.coalesce(F.col("c.text").contains("{PvP}"), F.lit(False)) | F.coalesce(
-        F.col("c.after").contains("{PvP}"), F.lit(False)
-    )
-    out = x.select(
-        *PAGE, "item_id", "ord",
+    pvp = F.coalesce(c["text"].contains("{PvP}"), F.lit(False)) | F.coalesce(c["after"].contains("{PvP}"), F.lit(False))
+    return F.struct(
         regex_long(f["link"], r"/item/(\d+)-").alias("set_id"),
         name.alias("set_name"), f["icon"].alias("set_icon"), f["grade"].alias("set_grade"),
-        clean_text("c.after_class").alias("set_class"), f["link"].alias("set_link"), pvp.alias("pvp"),
+        clean_text(c["after_class"]).alias("set_class"), f["link"].alias("set_link"), pvp.alias("pvp"),
     )
-    return out.where(F.col("set_id").isNotNull() | F.col("set_name").isNotNull())
+
+
+def sets_rows(docs: DataFrame) -> DataFrame:
+    """Set cards with no id and no name are dropped before numbering."""
+    return entry_rows(docs, "doc.sets", set_entry, keep=lambda e: e["set_id"].isNotNull() | e["set_name"].isNotNull())
 
 
 def item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,91 +363,138 @@ def item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets_rows(item_docs(spark, data_dir))
 
 
+def last_wins(entries: Column, key: str) -> Column:
+    """Entries without those whose key appears again later in the array."""
+    keys = F.transform(entries, lambda e: e[key])
+    return F.filter(entries, lambda e, i: F.array_position(F.reverse(keys), e[key]) == F.size(entries) - i)
+
+
+def stat_entries(doc_stats: Column) -> Column:
+    """All typed stat entries of a page, in row order, with the row's raw label."""
+    rows = F.transform(doc_stats, lambda s, i: F.struct(
+        (i + 1).alias("ord"), utrim(s["label"]).alias("raw_label"), squash(s["value"]).alias("value")
+    ))
+    return F.flatten(F.transform(rows, lambda r: F.transform(
+        stat_entry_array(r["raw_label"], r["value"]),
+        lambda e: F.struct(r["ord"].alias("ord"), r["raw_label"].alias("raw_label"), e["key"].alias("key"),
+                           e["num"].alias("num"), e["text"].alias("text")),
+    )))
+
+
+def effect_groups(doc_desc: Column) -> Column:
+    """Description effects grouped by their header, in order of first appearance."""
+    lines = F.transform(text_lines(doc_desc), lambda x, i: F.struct(
+        (i + 1).alias("line_no"), x["line"].alias("line"), x["font"].alias("font")
+    ))
+    kept = F.filter(lines, lambda x: ~(x["font"] | x["line"].contains("<font")))
+    marked = F.transform(kept, lambda x: F.struct(
+        x["line"].alias("line"),
+        F.when(x["line"].startswith("<") & x["line"].endswith(">"),
+               utrim(F.substring(x["line"], F.lit(2), F.length(x["line"]) - 2))).alias("hdr"),
+        (x["line"].startswith("<") & x["line"].endswith(">")).alias("is_header"),
+    ))
+    filled = F.transform(marked, lambda x, i: F.struct(
+        x["line"].alias("line"), x["is_header"].alias("is_header"),
+        F.try_element_at(F.filter(F.slice(marked, 1, i + 1), lambda y: y["is_header"]), F.lit(-1))["hdr"].alias("stat_type"),
+    ))
+    body = F.transform(
+        F.filter(filled, lambda x: ~x["is_header"] & x["stat_type"].isNotNull()),
+        lambda x: F.struct(
+            x["stat_type"].alias("stat_type"),
+            F.when(x["line"].contains(":"), utrim(F.substring_index(x["line"], ":", 1))).alias("type"),
+            F.when(x["line"].contains(":"), utrim(F.substring(x["line"], F.instr(x["line"], ":") + 1, F.lit(1 << 30))))
+            .otherwise(x["line"]).alias("description"),
+        ),
+    )
+    body = F.filter(body, lambda x: x["description"] != "")
+    heads = F.array_distinct(F.transform(body, lambda x: x["stat_type"]))
+    return F.transform(heads, lambda h: F.struct(
+        h.alias("stat_type"),
+        F.transform(F.filter(body, lambda x: x["stat_type"] == h),
+                    lambda x: F.struct(x["type"].alias("type"), x["description"].alias("description"))).alias("list"),
+    ))
+
+
+def augmentation_groups(doc_augs: Column) -> Column:
+    def material(m):
+        f = cards.fields(m)
+        amount = F.regexp_extract(m["after"], r"\(\s*([0-9][0-9,.\s]*)\s*pcs\s*\)", 1)
+        return F.struct(
+            f["entity_id"].alias("id"), f["name"].alias("name"), f["grade"].alias("grade"), f["icon"].alias("icon"),
+            F.nullif(F.regexp_replace(amount, r"[^0-9]", ""), F.lit("")).try_cast("bigint").alias("amount"),
+        )
+
+    def group(a):
+        f = cards.fields(a["main"])
+        return F.struct(
+            F.struct(f["entity_id"].alias("id"), f["name"].alias("name"), f["grade"].alias("grade"),
+                     f["icon"].alias("icon"), clean_text(a["effect"]).alias("effect")).alias("aug"),
+            F.when(F.size(a["mats"]) > 0, F.transform(a["mats"], material)).alias("materials"),
+        )
+
+    return F.transform(doc_augs, group)
+
+
 def item_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One detail row per item of the work list, with typed stats and every nested section.
 
-    The item pages are parsed once and checkpointed; each section is built from the
-    parsed rows and nested back per item with ordered collect_list.
+    All sections of a page are built in one projection over its parsed widgets with
+    array functions, so the page is parsed once and nothing but the work-list join
+    moves data between tasks.
     """
     from grimoire.plans.lists import first_per_id, item_list_export
-    from grimoire.plans.npcs import nest
-    from grimoire.session import reuse
 
     work = first_per_id(item_list_export(spark, data_dir).where(F.col("id").isNotNull()), "id")
-    docs = reuse(item_docs(spark, data_dir).where(F.col("item_id").isNotNull()))
-    pick = Window.partitionBy("item_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    page = docs.withColumn("_r", F.row_number().over(pick)).where("_r = 1").drop("_r")
-    key = ["item_id"]
-    st = stats_rows(page)
-    typed = st.where(F.col("key").isin("type", "subtype")).groupBy(*key).pivot("key", ["type", "subtype"]).agg(
-        F.max_by("text", "ord")
-    )
-    stats = st.where(F.col("key").isNotNull() & F.col("num").isNotNull()).groupBy(*key, "key").agg(
-        F.max_by("num", "ord").alias("v")
-    ).groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("key", "v"))).alias("stats"))
-    extra = st.where(F.col("num").isNull()).withColumn("k", F.coalesce("key", "raw_label")).groupBy(*key, "k").agg(
-        F.max_by("text", "ord").alias("v")
-    ).groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("extra"))
-    restr = restriction_rows(
-        page.select(*PAGE, F.lit("item").alias("kind"), F.col("item_id").alias("entity_id"), "doc")
-    ).groupBy(F.col("entity_id").alias("item_id")).agg(
-        F.map_from_entries(F.collect_list(F.struct("restriction", "allowed"))).alias("restrictions")
-    )
-    sk = nest(skills_rows(page), key, "ord", ["skill_id", "name", "icon", "level", "link"], "skills")
-    eff = effects_rows(page)
-    per_type = eff.groupBy(*key, "stat_type").agg(
-        F.min("line_no").alias("_first"),
-        F.array_sort(F.collect_list(F.struct("line_no", "type", "description"))).alias("_l"),
-    ).select(*key, "stat_type", "_first",
-             F.transform("_l", lambda s: F.struct(s["type"].alias("type"), s["description"].alias("description"))).alias("list"))
-    desc = nest(per_type, key, "_first", ["stat_type", "list"], "description")
-    sets = nest(sets_rows(page), key, "ord",
-                ["set_id", "set_name", "set_icon", "set_grade", "set_class", "set_link", "pvp"], "set")
-    rec = nest(recipes_rows(page), key, "ord",
-               ["recipe_id", "recipe_name", "recipe_icon", "recipe_grade", "recipe_chance", "recipe_link"], "recipes")
-    drops = nest(drops_rows(page), key, "ord",
-                 ["npc_id", "npc_name", "npc_level", "npc_link", "amount", "chance"], "drops")
-    qs = quests_rows(page)
-    qr = nest(qs.where(F.col("role") == "reward"), key, "ord",
-              ["quest_id", "quest_name", "quest_link", "level_min", "level_max"], "quest_rewards")
-    qg = nest(qs.where(F.col("role") == "goal"), key, "ord",
-              ["quest_name", "quest_link", "level_min", "level_max"], "quest_goal")
-    cont = nest(contents_rows(page), key, "ord", ["id", "name", "grade", "icon", "link", "chance"], "contained")
-    cry = nest(crystals_rows(page), key, "ord", ["modification", "crystallization", "fail"], "crystals")
-    aug = augmentation_rows(page)
-    mats = aug.where(F.col("mat_ord") > 0)
-    per_aug = aug.groupBy(*key, "aug_ord").agg(
-        F.first(F.struct(F.col("aug_id").alias("id"), F.col("aug_name").alias("name"), F.col("aug_grade").alias("grade"),
-                         F.col("aug_icon").alias("icon"), F.col("effect").alias("effect"))).alias("aug"),
-    )
-    mat_lists = nest(
-        mats.select(*key, "aug_ord", "mat_ord", F.col("mat_id").alias("id"), F.col("mat_name").alias("name"),
-                    F.col("mat_grade").alias("grade"), F.col("mat_icon").alias("icon"), "amount"),
-        key + ["aug_ord"], "mat_ord", ["id", "name", "grade", "icon", "amount"], "materials",
+    docs = item_docs(spark, data_dir).where(F.col("item_id").isNotNull())
+    latest = F.struct("fetched_at", "fetch_id")
+    page = docs.groupBy("item_id").agg(F.max_by(F.struct(*PAGE, "doc"), latest).alias("p")).select("item_id", "p.*")
+    d = F.col("doc")
+    stats = page.withColumn("_st", stat_entries(d["stats"]))
+    st = F.col("_st")
+    typed = F.filter(st, lambda e: e["key"].isNotNull() & e["num"].isNotNull())
+    untyped = F.transform(F.filter(st, lambda e: e["num"].isNull()),
+                          lambda e: F.struct(F.coalesce(e["key"], e["raw_label"]).alias("k"), e["text"].alias("v")))
+    restr = F.transform(
+        F.filter(d["restrictions"], lambda r: clean_text(r["text"]).isNotNull() & snake_case(squash(r["text"])).isNotNull()),
+        lambda r: F.struct(snake_case(squash(r["text"])).alias("k"), r["check"].alias("v")),
     )
-    per_aug = per_aug.join(mat_lists, key + ["aug_ord"], "left")
-    soul = nest(per_aug, key, "aug_ord", ["aug", "materials"], "soul_crystals")
-    head = page.select(
-        "item_id", F.lit(True).alias("_page"),
-        clean_text("doc.title_name").alias("page_name"), clean_text("doc.title_grade").alias("page_grade"),
-        icon_name(F.col("doc.title_img")).alias("page_icon"),
-        clean_text("doc.server_tab").alias("page_chronicle"),
-    )
-    out = work.withColumnRenamed("id", "item_id").join(head, "item_id", "left")
-    for part in (typed, stats, extra, restr, sk, desc, sets, rec, drops, qr, qg, cont, cry, soul):
-        out = out.join(part, "item_id", "left")
 
-    def none_if_empty(c: str) -> Column:
-        return F.when(F.size(F.col(c)) > 0, F.col(c))
+    def none_if_empty(c: Column) -> Column:
+        return F.when(F.size(c) > 0, c)
+
+    def nonempty_map(entries: Column) -> Column:
+        return F.when(F.size(entries) > 0, F.map_from_entries(entries))
 
+    sections = stats.select(
+        "item_id",
+        clean_text(d["title_name"]).alias("page_name"), clean_text(d["title_grade"]).alias("page_grade"),
+        icon_name(d["title_img"]).alias("page_icon"), clean_text(d["server_tab"]).alias("page_chronicle"),
+        F.try_element_at(F.filter(st, lambda e: e["key"] == "type"), F.lit(-1))["text"].alias("type"),
+        F.try_element_at(F.filter(st, lambda e: e["key"] == "subtype"), F.lit(-1))["text"].alias("subtype"),
+        nonempty_map(F.transform(last_wins(typed, "key"), lambda e: F.struct(e["key"], e["num"]))).alias("stats"),
+        nonempty_map(last_wins(untyped, "k")).alias("extra"),
+        nonempty_map(last_wins(restr, "k")).alias("restrictions"),
+        none_if_empty(F.transform(d["skills"], skill_entry)).alias("skills"),
+        none_if_empty(effect_groups(d["desc"])).alias("description"),
+        none_if_empty(F.filter(F.transform(d["sets"], set_entry),
+                               lambda e: e["set_id"].isNotNull() | e["set_name"].isNotNull())).alias("set"),
+        none_if_empty(F.transform(d["recipes"], recipe_entry)).alias("recipes"),
+        none_if_empty(F.transform(d["drops"], drop_entry)).alias("drops"),
+        none_if_empty(F.transform(F.filter(d["quests"], lambda q: q["role"] == "reward"),
+                                  lambda q: quest_entry(q))).alias("quest_rewards"),
+        none_if_empty(F.transform(F.filter(d["quests"], lambda q: q["role"] == "goal"),
+                                  lambda q: quest_entry(q, with_id=False))).alias("quest_goal"),
+        none_if_empty(F.transform(d["contained"], content_entry)).alias("contained"),
+        none_if_empty(F.transform(d["crystals"], crystal_entry)).alias("crystals"),
+        none_if_empty(augmentation_groups(d["augs"])).alias("soul_crystals"),
+    )
+    out = work.withColumnRenamed("id", "item_id").join(sections, "item_id", "left")
     return out.select(
         "item_id",
         F.coalesce("page_name", "name").alias("item_name"),
         F.coalesce("page_grade", "grade").alias("item_grade"),
         F.coalesce("page_icon", "icon").alias("item_icon"),
         F.coalesce("page_chronicle", "chronicle").alias("chronicle"),
-        "type", "subtype", "link", "stats", "extra", "restrictions",
-        *[none_if_empty(c).alias(c) for c in
-          ("skills", "description", "set", "recipes", "drops", "quest_rewards", "quest_goal", "contained",
-           "crystals", "soul_crystals")],
+        "type", "subtype", "link", "stats", "extra", "restrictions", "skills", "description", "set", "recipes",
+        "drops", "quest_rewards", "quest_goal", "contained", "crystals", "soul_crystals",
     )
