@@ -42,7 +42,7 @@ def cut_pages(docs: DataFrame, settings: DataFrame) -> DataFrame:
     one = Window.partitionBy("search_id", "page_no").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
     per_page = per_page.withColumn("_r", F.row_number().over(one)).where("_r = 1").drop("_r")
     caps = settings.select("search_id", "max_pages")
-    joined = per_page.join(F.broadcast(caps), "search_id")
+    joined = per_page.join(caps, "search_id")
     w = Window.partitionBy("search_id").orderBy("page_no")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

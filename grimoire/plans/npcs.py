@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import (
-    absolute_url, clean_text, number_to_text, regex_double, regex_long, snake_case, strict_number, utrim,
+    absolute_url, clean_text, icon_name, number_to_text, regex_double, regex_long, snake_case, strict_number, utrim,
 )
 from grimoire.operators import cards
 from grimoire.operators.extract import current_docs
@@ -136,46 +136,106 @@ def nest(rows: DataFrame, keys: list[str], order: str, fields: list[str], name:
     return agg.select(*keys, F.transform("_a", lambda s: s.dropFields("_o")).alias(name))
 
 
+def stat_pairs(cells: Column) -> Column:
+    """Label/value pairs of alternating cells; an unpaired last cell is ignored."""
+    n = F.floor(F.size(cells) / 2).cast("int")
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(idx, lambda i: F.struct(
+        (i + 1).alias("ord"), utrim(F.get(cells, i * 2)).alias("raw_label"), utrim(F.get(cells, i * 2 + 1)).alias("value")
+    ))
+
+
+DEFENCE_PAIR = r"([A-Za-z]+)\s+(-?\d+(?:\.\d+)?)"
+
+
+def stat_text_entries(cells: Column) -> Column:
+    """(ord, key, value text) of every stat row and per-element defence row of a page."""
+    def entries(p):
+        key = snake_case(p["raw_label"])
+        num = strict_number(p["value"])
+        base = F.array(F.struct(p["ord"].alias("ord"), key.alias("key"), stat_text(num, F.when(num.isNull(), p["value"])).alias("v")))
+        words = F.regexp_extract_all(p["value"], F.lit(DEFENCE_PAIR), 1)
+        nums = F.regexp_extract_all(p["value"], F.lit(DEFENCE_PAIR), 2)
+        idx = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words))).otherwise(F.array().cast("array<int>"))
+        defence = F.transform(idx, lambda k: F.struct(
+            p["ord"].alias("ord"), F.concat(F.lit("def_"), F.lower(F.element_at(words, k))).alias("key"),
+            stat_text(F.element_at(nums, k).try_cast("double"), F.lit(None).cast("string")).alias("v"),
+        ))
+        return F.when(key == "defence_attribute", F.concat(base, defence)).otherwise(base)
+
+    return F.flatten(F.transform(stat_pairs(cells), entries))
+
+
+def drop_lists(rows: Column, source: str) -> Column:
+    """Card rows of one drop table with the group chance of the latest header above them."""
+    mine = F.filter(rows, lambda r: r["source"] == source)
+    marked = F.transform(mine, lambda r: F.struct(
+        r.alias("r"),
+        (r["card"].isNull() & F.coalesce(r["row_text"].rlike(r"(?i)Group chance:"), F.lit(False))).alias("is_header"),
+        strict_number(utrim(F.regexp_extract(r["row_text"], r"(?i)Group chance:\s*(.*)$", 1))).alias("g"),
+    ))
+    filled = F.transform(marked, lambda x, i: F.struct(
+        x["r"].alias("r"),
+        F.try_element_at(F.filter(F.slice(marked, 1, i + 1), lambda y: y["is_header"]), F.lit(-1)).alias("h"),
+    ))
+    card_rows = F.filter(filled, lambda x: x["r"]["card"].isNotNull())
+
+    def entry(x):
+        c = x["r"]["card"]
+        f = cards.fields(c)
+        amount, chance = utrim(x["r"]["amount"]), utrim(x["r"]["chance"])
+        return F.struct(
+            f["entity_id"].alias("id"), F.nullif(utrim(c["own"]), F.lit("")).alias("name"),
+            f["grade"].alias("grade"), f["link"].alias("url"), f["icon"].alias("icon"),
+            amount.alias("amount_raw"), strict_number(amount).alias("amount_num"),
+            chance.alias("chance_raw"), strict_number(chance).alias("chance_num"),
+            x["h"]["g"].alias("group_chance"),
+        )
+
+    return F.transform(card_rows, entry)
+
+
 def npc_details_export(spark: SparkSession, data_dir: str, chronicle: str = "lu4") -> DataFrame:
-    """One detail row per NPC of the work list, for a chosen chronicle."""
+    """One detail row per NPC of the work list, for a chosen chronicle.
+
+    The NPC's current page is parsed once and all of its sections are built in one
+    projection with array functions; only the work-list join moves data.
+    """
     from grimoire.plans.lists import first_per_id, npc_list_export, retarget_npc
-    from grimoire.session import reuse
 
     work = npc_list_export(spark, data_dir).withColumn("npc_id", npc_id_of("url"))
     work = first_per_id(work.where(F.col("npc_id").isNotNull()), "npc_id")
-    docs = reuse(npc_docs(spark, data_dir).where(F.col("npc_id").isNotNull()))
-    pick = Window.partitionBy("npc_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    page = docs.withColumn("_r", F.row_number().over(pick)).where("_r = 1").drop("_r")
-    base = page.select("fetch_id", *PAGE, "npc_id", "doc")
-    st = stats_rows(base)
-    extra = (
-        st.where(F.col("key").isNotNull())
-        .groupBy("npc_id", "key").agg(F.max_by(stat_text(F.col("num"), F.col("text")), F.col("ord")).alias("v"))
-        .groupBy("npc_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "v"))).alias("extra"))
-    )
-    drops = drops_rows(base)
-    dcols = ["id", "name", "grade", "url", "icon", "amount_raw", "amount_num", "chance_raw", "chance_num", "group_chance"]
-    d = nest(drops.where(F.col("source") == "drop"), ["npc_id"], "ord", dcols, "drops")
-    s = nest(drops.where(F.col("source") == "spoil"), ["npc_id"], "ord", dcols, "spoils")
-    sk = nest(skills_rows(base), ["npc_id"], "ord", ["id", "name", "url", "icon"], "skills")
-    sp = nest(spawn_rows(page.withColumn("kind", F.lit("npc")), True), ["entity_id"], "ord", ["top", "left"], "spawn_points")
-    sp = sp.withColumnRenamed("entity_id", "npc_id")
-    head = page.select(
-        "npc_id", clean_text("doc.title").alias("title"), absolute_url(F.col("doc.title_img")).alias("icon_url"),
-        absolute_url(F.col("doc.map_image")).alias("map_image"),
+    docs = npc_docs(spark, data_dir).where(F.col("npc_id").isNotNull())
+    latest = F.struct("fetched_at", "fetch_id")
+    page = docs.groupBy("npc_id").agg(F.max_by(F.col("doc"), latest).alias("doc"))
+    d = F.col("doc")
+    extra = F.filter(stat_text_entries(d["stat_cells"]), lambda e: e["key"].isNotNull())
+    keys = F.transform(extra, lambda e: e["key"])
+    extra = F.filter(extra, lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(extra) - i)
+    sections = page.select(
+        "npc_id",
+        clean_text(d["title"]).alias("title"),
+        absolute_url(d["title_img"]).alias("icon_url"),
+        F.map_from_entries(F.transform(extra, lambda e: F.struct(e["key"], e["v"]))).alias("extra"),
+        drop_lists(d["drops"], "drop").alias("drops"),
+        drop_lists(d["drops"], "spoil").alias("spoils"),
+        F.transform(d["skills"], lambda c: F.struct(
+            regex_long(cards.link(c), r"/skill/(\d+)-").alias("id"),
+            F.coalesce(F.nullif(utrim(c["own"]), F.lit("")), F.nullif(utrim(c["text"]), F.lit(""))).alias("name"),
+            cards.link(c).alias("url"), icon_name(c["img"]).alias("icon"),
+        )).alias("skills"),
+        absolute_url(d["map_image"]).alias("map_image"),
+        F.transform(d["spawns"], lambda s: F.struct(style_px(s, "top").alias("top"), style_px(s, "left").alias("left"))).alias("spawn_points"),
     )
-    out = work.join(head, "npc_id", "left")
-    for part in (extra, d, s, sk, sp):
-        out = out.join(part, "npc_id", "left")
-    empty = F.array()
+    out = work.join(sections, "npc_id", "left")
+
+    def or_empty(c: str) -> Column:
+        return F.coalesce(F.col(c), F.array().cast(sections.schema[c].dataType))
+
     return out.select(
         "npc_id", F.lit(chronicle).alias("chronicle"), "name",
         retarget_npc(F.col("url"), chronicle).alias("url"),
         F.coalesce("title", "name").alias("title"), "icon_url",
         F.coalesce("extra", F.create_map().cast("map<string,string>")).alias("extra"),
-        F.coalesce("drops", empty.cast(d.schema["drops"].dataType)).alias("drops"),
-        F.coalesce("spoils", empty.cast(s.schema["spoils"].dataType)).alias("spoils"),
-        F.coalesce("skills", empty.cast(sk.schema["skills"].dataType)).alias("skills"),
-        "map_image",
-        F.coalesce("spawn_points", empty.cast(sp.schema["spawn_points"].dataType)).alias("spawn_points"),
+        or_empty("drops"), or_empty("spoils"), or_empty("skills"), "map_image", or_empty("spawn_points"),
     )
