@@ -230,7 +230,7 @@ def npc_details_export(spark: SparkSession, data_dir: str, chronicle: str = "lu4
     out = work.join(sections, "npc_id", "left")
 
     def or_empty(c: str) -> Column:
-        return F.coalesce(F.col(c), F.array().cast(sections.schema[c].dataType))
+        return F.coalesce(F.col(c), F.array().cast(sections.schema[c].dataType)).alias(c)
 
     return out.select(
         "npc_id", F.lit(chronicle).alias("chronicle"), "name",
