@@ -124,6 +124,13 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
+def utc_instant(text: str):
+    """A 'YYYY-MM-DD HH:MM[:SS]' text read as a UTC instant, whatever the session time zone."""
+    from datetime import datetime, timezone
+
+    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
 def page_refresh(fetches: DataFrame, cutoff: str = "2026-06-01 00:00:00") -> DataFrame:
     """Prefer the latest usable fresh fetch (stored at or after cutoff), else the latest usable stored one."""
     facts = fetches.select(
@@ -131,7 +138,7 @@ def page_refresh(fetches: DataFrame, cutoff: str = "2026-06-01 00:00:00") -> Dat
         *PAGE_KEY,
         "fetched_at",
         (status_label("html") == "ok").alias("usable"),
-        (F.col("stored_at") >= F.to_timestamp(F.lit(cutoff))).alias("fresh"),
+        (F.col("stored_at") >= F.lit(utc_instant(cutoff))).alias("fresh"),
     )
     latest = _latest([])
     agg = facts.groupBy(*PAGE_KEY).agg(
