@@ -196,3 +196,24 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def docs_from_store(spark: SparkSession, store_root: str, kinds: list[str] | str, family: str) -> DataFrame:
+    """Pages of a written page store, read by a family reader.
+
+    The store holds exactly one current version per page and is partitioned by chronicle
+    and kind, so the kind filter prunes whole folders and no version selection is needed.
+    Columns match ``current_docs``.
+    """
+    from grimoire.sources.page_store import read_page_store
+    from grimoire.sources.tables import tune_for_wide_rows
+
+    if isinstance(kinds, str):
+        kinds = [kinds]
+    tune_for_wide_rows(spark)
+    store = read_page_store(spark, store_root).where(F.col("kind").isin(kinds))
+    rows = store.select(
+        "fetch_id", "chronicle", "kind", "page_key", "url", "fetched_at",
+        F.lit(None).cast("bigint").alias("search_id"), F.lit(None).cast("int").alias("page_no"), "html",
+    ).repartition("fetch_id")
+    return read_pages(rows, family)

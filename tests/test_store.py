@@ -81,3 +81,15 @@ def test_stream_sync_survives_restart(spark, sf_odd, tmp_path):
     incremental.run_page_sync(incremental.fetch_stream(spark, src), root, ckpt)
     got = incremental.read_page_store_log(spark, root).collect()
     assert rows_of(got) == rows_of(store.current_pages(spark, sf_odd).collect())
+
+
+def test_extraction_from_written_store(spark, sf_odd, tmp_path):
+    """Reading pages back from the store gives the same NPC drops as reading the fetch table."""
+    from grimoire.operators.extract import docs_from_store
+    from grimoire.plans import npcs
+
+    root = str(tmp_path / "store")
+    store.page_store_write(spark, sf_odd, root)
+    docs = docs_from_store(spark, root, "npc", "npc").withColumn("npc_id", npcs.npc_id_of("url"))
+    got = npcs.drops_rows(docs).collect()
+    assert rows_of(got) == rows_of(npcs.npc_drops(spark, sf_odd).collect())
