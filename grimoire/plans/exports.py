@@ -2,7 +2,7 @@
 
 Every function builds its table, writes it under ``out`` (a folder; Spark writes part
 files in parallel, which concatenated in name order form the file) and returns the
-path. Nested columns become JSON text, missing values become the export token where
+path. The target must not exist yet; nothing is replaced. Nested columns become JSON text, missing values become the export token where
 the format asks for one.
 """
 
@@ -162,7 +162,7 @@ def export_item_merge(spark: SparkSession, data_dir: str, out: str) -> str:
     lines = crawl.delimited_export_lines(spark, data_dir)
     p = _path(out, "items_details_merged.tsv")
     ordered = lines.orderBy(F.col("is_header").desc(), "path", "line_no").select(F.col("line").alias("value"))
-    ordered.write.mode("overwrite").text(p)
+    ordered.write.text(p)
     return p
 
 
@@ -185,7 +185,7 @@ def write_class_documents(spark: SparkSession, data_dir: str, out: str) -> str:
     """One XML document per class in a folder per chronicle and class key."""
     p = _path(out, "classes")
     docs = class_document_text(classes.class_documents_split(spark, data_dir))
-    docs.select("chronicle", "class_key", "value").write.mode("overwrite").partitionBy("chronicle", "class_key").text(p)
+    docs.select("chronicle", "class_key", "value").write.partitionBy("chronicle", "class_key").text(p)
     return p
 
 
@@ -194,5 +194,5 @@ def write_class_tree_xml(spark: SparkSession, data_dir: str, out: str, with_skil
     p = _path(out, "class_trees")
     lines = classes.class_tree_xml_export(spark, data_dir, with_skills)
     lines.repartition("chronicle").sortWithinPartitions("chronicle", "line_no").select("chronicle", F.col("line").alias("value")) \
-        .write.mode("overwrite").partitionBy("chronicle").text(p)
+        .write.partitionBy("chronicle").text(p)
     return p

@@ -30,8 +30,8 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_store_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write current pages as a store partitioned by chronicle and kind, and read it back.
 
-    The write replaces the partitions it produces, so running it twice over the same
-    input leaves the same store.
+    Each write adds a snapshot and reads keep the latest version per page, so running
+    it twice over the same input leaves the same store content; nothing is rewritten.
     """
     root = root or new_run_dir(spark, "page-store")
     pages = P.current_pages(wiki_pages(spark, data_dir))

@@ -17,7 +17,6 @@ JOB_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

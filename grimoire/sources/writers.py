@@ -40,7 +40,7 @@ def flatten_nested(df: DataFrame, empty_array: str | None = None, empty_map: str
 
 def _csv(df: DataFrame, path: str, sep: str, null_value: str = "") -> None:
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
@@ -68,7 +68,7 @@ def _text_lines(df: DataFrame, path: str, fields: list[Column]) -> None:
     spark = df.sparkSession
     head = spark.createDataFrame([(header, 0)], "value string, _k int")
     lines = head.unionByName(body.withColumn("_k", F.lit(1)))
-    lines.orderBy("_k").select("value").write.mode("overwrite").text(path)
+    lines.orderBy("_k").select("value").write.mode("errorifexists").text(path)
 
 
 def write_tsv_plain(df: DataFrame, path: str, null_value: str = "") -> None:

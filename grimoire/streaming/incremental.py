@@ -1,8 +1,8 @@
 """Incremental page-store and NPC-drop jobs over the fetch table read as a stream.
 
-Each micro-batch appends what it saw to a log under its own ``batch_id=<n>`` folder,
-overwriting that folder only; a batch that is replayed after a restart rewrites the
-same folder, so nothing is doubled. The current state is read from the log with a
+Each micro-batch appends what it saw to a log under ``batch_id=<n>/attempt=<id>``; a
+batch that is replayed after a restart adds the same rows again, and readers collapse
+copies by fetch id, so nothing is doubled and no file is rewritten. The current state is read from the log with a
 keep-latest per page (by fetched_at, then fetch_id), so a row that arrives late with an
 older fetched_at never replaces a newer version and a repeated delivery changes
 nothing. Stream progress lives in the checkpoint folder, so a restarted job continues
@@ -38,7 +38,11 @@ def fetch_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> Data
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+    """Write one micro-batch to a new attempt folder; a replayed batch adds an identical
+    attempt, which the readers collapse, so nothing is ever rewritten or removed."""
+    import uuid
+
+    df.write.parquet(os.path.join(root, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}"))
 
 
 def _facts(batch: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def run_page_sync(stream: DataFrame, root: str, checkpoint: str, available_now:
 
 def read_page_store_log(spark: SparkSession, root: str) -> DataFrame:
     """The current pages held by a synced store: latest usable version per page."""
-    log = collapse_copies(spark.read.parquet(os.path.join(root, "log")).drop("batch_id"), ["fetch_id"])
+    log = collapse_copies(spark.read.parquet(os.path.join(root, "log")).drop("batch_id", "attempt"), ["fetch_id"])
     counts = log.groupBy(*PAGE_KEY).agg(F.count("*").alias("n_fetches"))
     latest = F.struct("fetched_at", "fetch_id")
     best = log.where("usable").groupBy(*PAGE_KEY).agg(F.max_by("fetch_id", latest).alias("fetch_id"))
@@ -115,10 +119,10 @@ def run_npc_drops_sync(stream: DataFrame, root: str, checkpoint: str, available_
 
 def read_npc_drops_log(spark: SparkSession, root: str) -> DataFrame:
     """NPC drops of the current version of every NPC page seen so far."""
-    facts = collapse_copies(spark.read.parquet(os.path.join(root, "fetches")).drop("batch_id"), ["fetch_id"])
+    facts = collapse_copies(spark.read.parquet(os.path.join(root, "fetches")).drop("batch_id", "attempt"), ["fetch_id"])
     latest = F.struct("fetched_at", "fetch_id")
     best = facts.where("usable").groupBy(*PAGE_KEY).agg(F.max_by("fetch_id", latest).alias("_fid"))
-    drops = collapse_copies(spark.read.parquet(os.path.join(root, "drops")).drop("batch_id"), ["_fid", "source", "ord"])
+    drops = collapse_copies(spark.read.parquet(os.path.join(root, "drops")).drop("batch_id", "attempt"), ["_fid", "source", "ord"])
     out = drops.join(best.select("_fid"), "_fid")
     return out.select(
         "chronicle", "page_key", "npc_id", "source", "ord", "id", "name", "grade", "url", "icon",
