@@ -44,7 +44,7 @@ def _delimited_runner(sep: str, schema: StructType):
                     if header is None:
                         header = rec
                         continue
-                    if not rec or all(f == "" for f in rec) and len(rec) <= 1:
+                    if not rec or all(f.strip() == "" for f in rec):
                         continue
                     n += 1
                     out.append({"path": cols["path"][i], "modified_at": cols["modified_at"][i], "line_no": n,
