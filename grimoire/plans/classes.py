@@ -258,17 +258,24 @@ def glossary_translate(spark: SparkSession, data_dir: str) -> DataFrame:
     return translate(class_texts(docs), glossary(spark, data_dir))
 
 
-def base_stats(docs: DataFrame) -> DataFrame:
-    pattern = r"data:\s*\[\s*(-?\d+(?:\s*,\s*-?\d+)*)\s*\]"
-    hit = F.filter("doc.scripts", lambda s: F.coalesce(s.rlike(pattern), F.lit(False)))
+STAT_NAMES = ["str", "dex", "con", "int", "wit", "men"]
+DATA_LIST = r"data:\s*\[\s*(-?\d+(?:\s*,\s*-?\d+)*)\s*\]"
+
+
+def base_stats_column(doc: Column, name: str) -> Column:
+    """One base attribute from the first script holding a 'data: [...]' list of integers."""
+    hit = F.filter(doc["scripts"], lambda s: F.coalesce(s.rlike(DATA_LIST), F.lit(False)))
     first = F.get(hit, 0)
-    nums = F.split(F.regexp_extract(first, pattern, 1), r"\s*,\s*")
-    cd = F.filter("doc.scripts", lambda s: F.coalesce(s.contains("_classData"), F.lit(False)))
+    nums = F.split(F.regexp_extract(first, DATA_LIST, 1), r"\s*,\s*")
+    return F.when(first.isNotNull(), F.get(nums, STAT_NAMES.index(name)).try_cast("bigint")).alias(name)
+
+
+def base_stats(docs: DataFrame) -> DataFrame:
+    d = F.col("doc")
+    cd = F.filter(d["scripts"], lambda s: F.coalesce(s.contains("_classData"), F.lit(False)))
     raw = utrim(F.regexp_extract(F.get(cd, 0), r"_classData\s*=\s*(\{.*\})\s*;?\s*$", 1))
     compact = F.when(raw.startswith("{"), F.get_json_object(raw, "$"))
-    stats = {name: F.when(first.isNotNull(), F.get(nums, i).try_cast("bigint")) for i, name in
-             enumerate(["str", "dex", "con", "int", "wit", "men"])}
-    return docs.select("chronicle", "page_key", *[c.alias(k) for k, c in stats.items()],
+    return docs.select("chronicle", "page_key", *[base_stats_column(d, k) for k in STAT_NAMES],
                        F.when(F.coalesce(compact.startswith("{"), F.lit(False)), compact).alias("class_data"))
 
 
@@ -278,39 +285,52 @@ def class_base_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_profiles_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile row per class page, Russian texts translated through the glossary."""
-    from grimoire.session import reuse
+    """One profile row per class page, Russian texts translated through the glossary.
 
-    docs = reuse(current_docs(spark, data_dir, "class", "class"))
-    tr = translate(class_texts(docs), glossary(spark, data_dir))
-    summ = docs.select("chronicle", "page_key", F.posexplode("doc.summary").alias("pos", "s")).select(
-        "chronicle", "page_key", "pos", utrim("s.label").alias("label"), utrim("s.value").alias("value")
+    Every text that needs translating (description, summary labels and values) becomes
+    a row, the glossary is joined once, and the rows fold back per page; the class
+    pages are parsed once and read by this single branch.
+    """
+    docs = current_docs(spark, data_dir, "class", "class")
+    d = F.col("doc")
+    summary = F.transform(d["summary"], lambda s, i: F.struct(i.alias("pos"), utrim(s["label"]).alias("label"),
+                                                             utrim(s["value"]).alias("value")))
+    texts = F.concat(
+        F.array(F.struct(F.lit("desc").alias("what"), F.lit(-1).alias("pos"), utrim(d["desc"]).alias("text"))),
+        F.transform(summary, lambda s: F.struct(F.lit("label").alias("what"), s["pos"].alias("pos"), s["label"].alias("text"))),
+        F.transform(summary, lambda s: F.struct(F.lit("value").alias("what"), s["pos"].alias("pos"), s["value"].alias("text"))),
+    )
+    head = F.struct(
+        utrim(d["name"]).alias("class_name"), absolute_url(d["icon"]).alias("class_icon"),
+        absolute_url(d["image"]).alias("class_image"), utrim(d["desc"]).alias("description_ru"),
     )
-    labels = summ.select(F.col("label").alias("source")).where(F.col("source").isNotNull()).distinct()
-    lab = translate(labels, glossary(spark, data_dir)).select(
-        F.col("source").alias("label"), F.col("english").alias("label_en")
+    long = docs.select(
+        "fetch_id", head.alias("head"),
+        F.struct(*[base_stats_column(d, k) for k in STAT_NAMES]).alias("stats"),
+        F.struct("chronicle", "page_key").alias("key"),
+        F.explode(texts).alias("t"),
     )
-    val = tr.select(F.col("source").alias("value"), F.col("english").alias("value_en"))
-    summ = summ.join(lab, "label", "left").join(val, "value", "left")
-    picked = summ.groupBy("chronicle", "page_key").agg(*[
-        F.max_by(F.when(F.col("label_en") == k, F.coalesce("value_en", "value")),
-                 F.when(F.col("label_en") == k, F.col("pos"))).alias(k.lower())
-        for k in ("Role", "Weapon", "Armor")
-    ])
-    head = docs.select(
-        "chronicle", "page_key", utrim("doc.name").alias("class_name"),
-        absolute_url(F.col("doc.icon")).alias("class_icon"), absolute_url(F.col("doc.image")).alias("class_image"),
-        utrim("doc.desc").alias("description_ru"),
+    g = glossary(spark, data_dir).select(F.col("source_text").alias("_src"), F.col("english").alias("_en"))
+    j = long.join(g, long["t"]["text"] == g["_src"], "left")
+    used = (F.col("t.text") != "") & F.col("_en").isNotNull()
+    j = j.withColumn("tr", F.when(used, F.col("_en")).otherwise(F.col("t.text")))
+    per_page = j.groupBy("fetch_id").agg(
+        F.first("key").alias("key"), F.first("head").alias("head"), F.first("stats").alias("stats"),
+        F.max(F.when(F.col("t.what") == "desc", F.col("tr"))).alias("description_en"),
+        F.map_from_entries(F.collect_list(F.when(F.col("t.what") == "label", F.struct("t.pos", "tr")))).alias("labels"),
+        F.map_from_entries(F.collect_list(F.when(F.col("t.what") == "value", F.struct("t.pos", "tr")))).alias("values"),
     )
-    dtr = tr.select(F.col("source").alias("description_ru"), F.col("english").alias("description_en"))
-    stats = base_stats(docs)
-    h = head.join(dtr, "description_ru", "left")
-    for part in (picked, stats):
-        p = part.withColumnRenamed("chronicle", "_c").withColumnRenamed("page_key", "_k")
-        h = h.join(p, h["chronicle"].eqNullSafe(p["_c"]) & (h["page_key"] == p["_k"]), "left").drop("_c", "_k")
-    return h.select(
-        "chronicle", "page_key", "class_name", "class_icon", "class_image", "description_ru", "description_en",
-        "role", "weapon", "armor", "str", "dex", "con", "int", "wit", "men",
+
+    def pick(english: str) -> Column:
+        hits = F.filter(F.map_keys("labels"), lambda k: F.col("labels")[k] == english)
+        return F.when(F.size(hits) > 0, F.col("values")[F.array_max(hits)])
+
+    return per_page.select(
+        F.col("key.chronicle").alias("chronicle"), F.col("key.page_key").alias("page_key"),
+        "head.class_name", "head.class_icon", "head.class_image", "head.description_ru",
+        F.when(F.col("head.description_ru").isNotNull(), F.col("description_en")).alias("description_en"),
+        pick("Role").alias("role"), pick("Weapon").alias("weapon"), pick("Armor").alias("armor"),
+        *[F.col(f"stats.{k}").alias(k) for k in STAT_NAMES],
     )
 
 

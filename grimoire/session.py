@@ -74,12 +74,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
-
-def reuse(df):
-    """Materialise a DataFrame that several branches of one job read (e.g. parsed pages).
-
-    Uses a reliable checkpoint in the shared checkpoint folder, so the expensive step
-    above it runs once and lost executors do not force it to run again.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
