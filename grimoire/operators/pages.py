@@ -64,7 +64,8 @@ def page_status(fetches: DataFrame) -> DataFrame:
     return collapse_copies(labelled, ["fetch_id"])
 
 
-def _latest(cols: list[str]) -> Column:
+def _latest() -> Column:
+    """Ordering of the versions of a page: fetched_at, then fetch_id."""
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
@@ -90,7 +91,7 @@ def current_versions(fetches: DataFrame) -> DataFrame:
         F.max("usable").alias("usable"), F.max("fetched_at").alias("fetched_at")
     )
     return per_fetch.groupBy(*PAGE_KEY).agg(
-        F.max_by(F.col("fetch_id"), F.when(F.col("usable"), _latest([]))).alias("fetch_id"),
+        F.max_by(F.col("fetch_id"), F.when(F.col("usable"), _latest())).alias("fetch_id"),
         F.count("*").alias("n_fetches"),
     ).where(F.col("fetch_id").isNotNull())
 
@@ -140,7 +141,7 @@ def page_refresh(fetches: DataFrame, cutoff: str = "2026-06-01 00:00:00") -> Dat
         (status_label("html") == "ok").alias("usable"),
         (F.col("stored_at") >= F.lit(utc_instant(cutoff))).alias("fresh"),
     )
-    latest = _latest([])
+    latest = _latest()
     agg = facts.groupBy(*PAGE_KEY).agg(
         F.max_by(latest, F.when(F.col("usable") & F.col("fresh"), latest)).alias("fresh_pick"),
         F.max_by(latest, F.when(F.col("usable") & ~F.col("fresh"), latest)).alias("stored_pick"),
@@ -173,7 +174,7 @@ def page_change_log(fetches: DataFrame) -> DataFrame:
         F.sha2(F.col("html"), 256).alias("digest"),
     )
     facts = collapse_copies(facts, ["fetch_id"])
-    latest = _latest([])
+    latest = _latest()
     per_page = facts.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("n_fetches"),
         F.count(F.when(F.col("usable"), 1)).alias("n_usable"),
