@@ -62,3 +62,22 @@ def test_html_records_count_per_kind(spark, sf01):
         want[kind] += len(hrefs)
     got = Counter(r.kind for r in generic.html_records(spark, sf01).select("kind").collect())
     assert got == +want
+
+
+def test_url_resolution_matches_plain_rule(spark, sf01):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW wiki_pages AS SELECT * FROM read_parquet('{sf01}/wiki_pages.parquet')")
+    raws = {r[0] for r in con.execute("SELECT DISTINCT url FROM wiki_pages").fetchall()}
+    for hrefs in expected_cards(current_pages(sf01)).values():
+        raws.update(h for h in hrefs if h is not None)
+    origin = "https://lorewiki.example"
+
+    def absolute(raw: str) -> str:
+        v = raw.strip()
+        if v.startswith(("http://", "https://")):
+            return v
+        return origin + v if v.startswith("/") else origin + "/" + v
+
+    want = {(r, absolute(r), absolute(r).split("?", 1)[0]) for r in raws}
+    got = {tuple(r) for r in store.url_resolution(spark, sf01).collect()}
+    assert got == want
