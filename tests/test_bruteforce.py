@@ -81,3 +81,26 @@ def test_url_resolution_matches_plain_rule(spark, sf01):
     want = {(r, absolute(r), absolute(r).split("?", 1)[0]) for r in raws}
     got = {tuple(r) for r in store.url_resolution(spark, sf01).collect()}
     assert got == want
+
+
+def lenient(text: str):
+    """The lenient number rule written plainly in Python."""
+    s = re.sub(r"\s", "", text)
+    s = s.replace(",", ".")
+    s = re.sub(r"(?<=\d)(?<!(?<![0-9])0)\.(?=\d{3}(?!\d))", "", s)
+    if re.search(r"[0-9.][^0-9.]+[0-9.]", s):
+        return None
+    sign = "-" if re.match(r"^[^0-9]*-\d", s) else ""
+    digits = re.sub(r"[^0-9.]", "", s)
+    if not re.fullmatch(r"\d+\.?\d*|\.\d+", digits):
+        return None
+    return float(sign + digits)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_number_cleaning_matches_plain_rule(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    rows = generic.number_cleaning(spark, folder).collect()
+    assert rows
+    for r in rows:
+        assert r.value == lenient(r.raw), r.raw
