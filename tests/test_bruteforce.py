@@ -104,3 +104,15 @@ def test_number_cleaning_matches_plain_rule(spark, data_root, scale):
     assert rows
     for r in rows:
         assert r.value == lenient(r.raw), r.raw
+
+
+@pytest.mark.parametrize("offset,limit", [(0, None), (2, 3), (0, 1), (4, None), (100, 5)])
+def test_work_list_slice_matches_python_slicing(spark, data_root, offset, limit):
+    from grimoire.plans import crawl
+
+    folder = os.path.join(data_root, "sf0.1")
+    rows = sorted(crawl.delimited_list_scan(spark, folder).collect(), key=lambda r: (r.path, r.line_no))
+    end = None if limit is None else offset + limit
+    want = [(i + 1, r.path, r.line_no, r.id) for i, r in enumerate(rows)][offset:end]
+    got = sorted((r.pos, r.path, r.line_no, r.id) for r in crawl.work_list_slice(spark, folder, offset, limit).collect())
+    assert got == want
