@@ -116,3 +116,58 @@ def test_work_list_slice_matches_python_slicing(spark, data_root, offset, limit)
     want = [(i + 1, r.path, r.line_no, r.id) for i, r in enumerate(rows)][offset:end]
     got = sorted((r.pos, r.path, r.line_no, r.id) for r in crawl.work_list_slice(spark, folder, offset, limit).collect())
     assert got == want
+
+
+def card_rows_and_next(text: str):
+    """Card rows of the first table body holding a card, and whether a next link exists."""
+    body = re.sub(r"<!--.*?-->", "", text, flags=re.S)
+    body = re.sub(r"<script\b.*?</script>", "", body, flags=re.S | re.I)
+    n_rows = 0
+    for tbody in re.findall(r"<tbody\b[^>]*>(.*?)(?:</tbody>|</table>)", body, flags=re.S | re.I):
+        rows = re.split(r"<tr\b", tbody, flags=re.I)[1:]
+        with_card = [r for r in rows if CARD.search(r)]
+        if with_card:
+            n_rows = len(with_card)
+            break
+    has_next = re.search(r"<ul\s[^>]*class=\"[^\"]*\bpagination\b[^\"]*\".*?<li\s[^>]*class=\"[^\"]*\bnext\b[^\"]*\"[^>]*>\s*<a\b",
+                         body, flags=re.S | re.I) is not None
+    return n_rows, has_next
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_pagination_cut_matches_plain_rule(spark, data_root, scale):
+    from grimoire.plans import lists
+
+    folder = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("wiki_pages", "search_settings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    pages = con.execute(f"""
+        SELECT w.search_id, w.page_no, c.kind, c.chronicle, c.html, c.fetched_at, c.fetch_id
+        FROM ({store.CURRENT_PAGES_SQL}) c JOIN (SELECT DISTINCT fetch_id, search_id, page_no FROM wiki_pages) w
+          ON c.fetch_id = w.fetch_id
+        WHERE c.kind LIKE '%\\_list' ESCAPE '\\' AND w.search_id IS NOT NULL AND w.page_no IS NOT NULL""").fetchall()
+    caps = dict(con.execute("SELECT search_id, max_pages FROM search_settings").fetchall())
+    latest = {}
+    for sid, no, kind, chron, text, at, fid in pages:
+        if (sid, no) not in latest or (at, fid) > latest[(sid, no)][0]:
+            latest[(sid, no)] = ((at, fid), kind, chron, text)
+    want = []
+    for sid in sorted({k[0] for k in latest}):
+        if sid not in caps:
+            continue
+        running = 0
+        n = 1
+        while (sid, n) in latest and n <= caps[sid]:
+            _, kind, chron, text = latest[(sid, n)]
+            rows, has_next = card_rows_and_next(text)
+            if rows == 0:
+                break
+            running += rows
+            want.append((sid, n, kind, chron, rows, running))
+            if not has_next:
+                break
+            n += 1
+    got = sorted(tuple(r) for r in lists.list_pagination_cut(spark, folder).collect())
+    assert want and got == sorted(want)
