@@ -27,13 +27,13 @@ INT_STATS = [
     "spiritshot_consumption", "mp_consume", "selling_price_npc", "weight",
 ]
 # Characters removed from header names: byte order mark and zero-width characters.
-INVISIBLE = "﻿​‌‍⁠"
+INVISIBLE = "\ufeff\u200b\u200c\u200d\u2060"
 
 
 def clean_header(c: Column) -> Column:
     """Header name without BOM and zero-width characters, NBSP as space, outer white space trimmed."""
     s = F.translate(c, INVISIBLE, "")
-    s = F.translate(s, " ", " ")
+    s = F.translate(s, "\u00a0", " ")
     return utrim(s)
 
 

@@ -171,3 +171,42 @@ def test_pagination_cut_matches_plain_rule(spark, data_root, scale):
             n += 1
     got = sorted(tuple(r) for r in lists.list_pagination_cut(spark, folder).collect())
     assert want and got == sorted(want)
+
+
+def crawl_rows(folder: str, like: str):
+    con = duckdb.connect()
+    return con.execute(
+        f"SELECT path, content FROM read_parquet('{folder}/crawl_files.parquet') WHERE path LIKE '{like}'"
+    ).fetchall()
+
+
+INVISIBLE = dict.fromkeys(map(ord, "\ufeff\u200b\u200c\u200d\u2060"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_shard_headers_and_dedupe_counts(spark, data_root, scale):
+    import csv
+    import io
+
+    from grimoire.plans import crawl
+
+    folder = os.path.join(data_root, scale)
+    files = crawl_rows(folder, "checkpoints/%.tsv")
+    want_headers = set()
+    ids, total = set(), 0
+    for path, content in files:
+        first = content.split("\n", 1)[0].rstrip("\r")
+        for i, raw in enumerate(first.split("\t"), start=1):
+            want_headers.add((path, i, raw, raw.translate(INVISIBLE).replace("\xa0", " ").strip()))
+        records = list(csv.reader(io.StringIO(content, newline=""), delimiter="\t"))
+        header = [h.translate(INVISIBLE).replace("\xa0", " ").strip() for h in records[0]]
+        for rec in records[1:]:
+            if not rec or all(f.strip() == "" for f in rec):
+                continue
+            total += 1
+            item = dict(zip(header, rec)).get("item_id")
+            ids.add((item or "").strip())
+    got_headers = {tuple(r) for r in crawl.header_normalize(spark, folder).collect()}
+    assert got_headers == want_headers
+    report = crawl.shard_dedupe_report(spark, folder).collect()[0]
+    assert (report.combined, report.unique, report.removed) == (total, len(ids), total - len(ids))
