@@ -210,3 +210,17 @@ def test_shard_headers_and_dedupe_counts(spark, data_root, scale):
     assert got_headers == want_headers
     report = crawl.shard_dedupe_report(spark, folder).collect()[0]
     assert (report.combined, report.unique, report.removed) == (total, len(ids), total - len(ids))
+
+
+def test_reference_graph_counts_every_link(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from grimoire.plans import reports
+
+    kinds = reports.ENTITY_KINDS
+    links = generic.page_links(spark, sf01, kinds).where(
+        F.col("entity_id").isNotNull() & F.col("entity_kind").isin(kinds)
+    )
+    edges = reports.entity_reference_graph(spark, sf01)
+    assert edges.agg(F.sum("n_links")).collect()[0][0] == links.count()
+    assert edges.where("n_pages > n_links").count() == 0
