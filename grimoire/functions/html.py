@@ -213,9 +213,6 @@ class _Builder:
                         pos = close.end() if close else n
                         self.handle_endtag(tag)
 
-    def close(self) -> None:
-        return None
-
     def _open_index(self, tag, bounds):
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
@@ -283,21 +280,21 @@ class _Builder:
         self.stack[-1].children.append(data)
 
 
-class Document(Element):
-    """The parsed page: the root element plus all elements in document order."""
-
-    __slots__ = ("all",)
+def flow(scope: Element, closed=lambda el: False):
+    """Text and elements under scope in document order; scripts, styles and elements that ``closed`` accepts are not entered."""
+    stack = list(reversed(scope.children))
+    while stack:
+        node = stack.pop()
+        yield node
+        if isinstance(node, Element) and node.tag not in RAW_TEXT_TAGS and not closed(node):
+            stack.extend(reversed(node.children))
 
 
 def parse(html: str | None) -> Element:
-    """Parse a page into a tree; a NULL or broken page gives an empty or partial tree."""
+    """Parse a page into a tree; a NULL page gives an empty tree."""
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            b.close()
-        except Exception:
-            pass
+        b.feed(html)
     root = b.root
     root.attrs = {"__all__": b.all}
     return root
@@ -393,52 +390,3 @@ def select(scope: Element, selector: str, first: bool = False):
             if first:
                 break
     return out
-
-
-def closest_following(start: Element, selector: str, root: Element):
-    """The first element after start in document order that matches."""
-    steps = _compile(selector)
-    last = len(steps) - 1
-    for el in all_elements(root):
-        if el.pos > start.pos and _matches(el, steps, last, root):
-            return el
-    return None
-
-
-def is_inside(el: Element, ancestor: Element) -> bool:
-    p = el.parent
-    while p is not None:
-        if p is ancestor:
-            return True
-        p = p.parent
-    return False
-
-
-def direct_cells(tr: Element):
-    """The td children of a row."""
-    return [c for c in tr.children if isinstance(c, Element) and c.tag == "td"]
-
-
-def lines_by_br(block: Element):
-    """Split a block at each <br>; yields (text, has_font) per raw line."""
-    lines = []
-    buf = []
-    font = [False]
-
-    def walk(node):
-        for c in node.children:
-            if isinstance(c, str):
-                buf.append(c)
-            elif c.tag == "br":
-                lines.append(("".join(buf), font[0]))
-                buf.clear()
-                font[0] = False
-            else:
-                if c.tag == "font":
-                    font[0] = True
-                if c.tag not in ("script", "style"):
-                    walk(c)
-
-    walk(block)
-    lines.append(("".join(buf), font[0]))
-    return lines

@@ -13,7 +13,7 @@ A *card* is the site's link widget ``a.item-name`` with an icon ``img``, a
 
 from __future__ import annotations
 
-from grimoire.functions.html import Element, all_elements, parse, select
+from grimoire.functions.html import Element, all_elements, flow, parse, select
 
 CARD_KEYS = (
     "href", "img", "name", "glued", "first", "own", "grade", "additional", "text",
@@ -67,6 +67,10 @@ def card(a: Element) -> dict:
     }
 
 
+def _is_card(el: Element) -> bool:
+    return el.tag == "a" and "item-name" in el.classes
+
+
 def cards_in(scope: Element | None, with_after: bool = False) -> list[dict]:
     """Cards under scope in document order; with_after adds the text and first
     ``.item-class`` text found after each card and before the next one."""
@@ -82,25 +86,16 @@ def cards_in(scope: Element | None, with_after: bool = False) -> list[dict]:
         if current is not None:
             current["after"] = "".join(after)
 
-    def walk(node: Element):
-        nonlocal current, after
-        for c in node.children:
-            if isinstance(c, str):
-                if current is not None:
-                    after.append(c)
-                continue
-            if c.tag == "a" and "item-name" in c.classes:
-                close()
-                current = card(c)
-                after = []
-                out.append(current)
-                continue
-            if current is not None and "item-class" in c.classes and current["after_class"] is None:
-                current["after_class"] = c.text()
-            if c.tag not in ("script", "style"):
-                walk(c)
-
-    walk(scope)
+    for c in flow(scope, _is_card):
+        if isinstance(c, str):
+            if current is not None:
+                after.append(c)
+        elif _is_card(c):
+            close()
+            current, after = card(c), []
+            out.append(current)
+        elif current is not None and "item-class" in c.classes and current["after_class"] is None:
+            current["after_class"] = c.text()
     close()
     return out
 
@@ -108,18 +103,11 @@ def cards_in(scope: Element | None, with_after: bool = False) -> list[dict]:
 def text_before_card(scope: Element) -> str:
     """Text of scope in document order up to its first card."""
     out: list[str] = []
-
-    def walk(node: Element) -> bool:
-        for c in node.children:
-            if isinstance(c, str):
-                out.append(c)
-            elif c.tag == "a" and "item-name" in c.classes:
-                return True
-            elif c.tag not in ("script", "style") and walk(c):
-                return True
-        return False
-
-    walk(scope)
+    for c in flow(scope, _is_card):
+        if isinstance(c, str):
+            out.append(c)
+        elif _is_card(c):
+            break
     return "".join(out)
 
 
@@ -182,23 +170,17 @@ def br_lines(block: Element | None) -> list[dict]:
         return []
     lines: list[dict] = []
     buf: list[str] = []
-    font = [False]
-
-    def walk(node: Element):
-        for c in node.children:
-            if isinstance(c, str):
-                buf.append(c)
-            elif c.tag == "br":
-                lines.append({"line": "".join(buf), "font": font[0]})
-                buf.clear()
-                font[0] = False
-            elif c.tag not in ("script", "style"):
-                if c.tag == "font":
-                    font[0] = True
-                walk(c)
-
-    walk(block)
-    lines.append({"line": "".join(buf), "font": font[0]})
+    font = False
+    for c in flow(block):
+        if isinstance(c, str):
+            buf.append(c)
+        elif c.tag == "br":
+            lines.append({"line": "".join(buf), "font": font})
+            buf.clear()
+            font = False
+        elif c.tag == "font":
+            font = True
+    lines.append({"line": "".join(buf), "font": font})
     return lines
 
 

@@ -36,14 +36,4 @@ def fields(c: Column) -> dict[str, Column]:
         "grade": clean_text(c["grade"]),
         "additional": clean_text(c["additional"]),
         "icon": icon_name(c["img"]),
-    }
-
-
-def card_struct(c: Column, names: dict[str, str]) -> Column:
-    """A struct of selected card fields, renamed: names maps output name to field name."""
-    f = fields(c)
-    return F.struct(*[f[src].alias(out) for out, src in names.items()])
-
-
-def null_if_no_card(c: Column, value: Column) -> Column:
-    return F.when(c.isNotNull(), value)
+    }
\ No newline at end of file

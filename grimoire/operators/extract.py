@@ -14,6 +14,7 @@ The HTML is never shuffled after step 3 and never reaches the driver.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,28 @@ def read_pages(pages: DataFrame, family: str) -> DataFrame:
     return src.mapInArrow(_reader(family, schema), schema)
 
 
+def page_errors(pages: DataFrame) -> DataFrame:
+    """fetch_id and error of the pages whose reader fails; such pages give no rows in the extraction jobs."""
+    ship_package(pages.sparkSession)
+
+    @F.pandas_udf("string")
+    def error(kinds: pd.Series, htmls: pd.Series) -> pd.Series:
+        from grimoire.functions.parsers import read_page
+
+        out = []
+        for kind, html in zip(kinds, htmls):
+            family = kind if kind in SCHEMAS else "list" if kind.endswith("_list") else "generic"
+            try:
+                read_page(family, html)
+                out.append(None)
+            except Exception as e:
+                out.append(f"{type(e).__name__}: {e}")
+        return pd.Series(out, dtype=object)
+
+    rows = pages.where("kind is not null").withColumn("error", error("kind", "html")).where("error is not null")
+    return rows.select("fetch_id", "chronicle", "kind", "page_key", "url", "error")
+
+
 def current_docs(spark: SparkSession, data_dir: str, kinds: list[str] | str, family: str) -> DataFrame:
     """Current pages of the given kinds, read by the family reader, one row per page.
 

@@ -39,12 +39,7 @@ def _runner(selector: str, fields: dict[str, str], schema: StructType):
             cols = batch.to_pydict()
             out = []
             for i in range(batch.num_rows):
-                try:
-                    root = parse(cols["html"][i])
-                    found = select(root, selector)
-                except Exception:
-                    found = []
-                for k, el in enumerate(found):
+                for k, el in enumerate(select(parse(cols["html"][i]), selector)):
                     rec = {}
                     for name, sub, attr in specs:
                         target = el if not sub else el.select_one(sub)

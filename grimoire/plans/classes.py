@@ -273,7 +273,7 @@ def base_stats_column(doc: Column, name: str) -> Column:
 def base_stats(docs: DataFrame) -> DataFrame:
     d = F.col("doc")
     cd = F.filter(d["scripts"], lambda s: F.coalesce(s.contains("_classData"), F.lit(False)))
-    raw = utrim(F.regexp_extract(F.get(cd, 0), r"_classData\s*=\s*(\{.*\})\s*;?\s*$", 1))
+    raw = utrim(F.regexp_extract(F.get(cd, 0), r"(?s)_classData\s*=\s*(\{.*)", 1))  # JSON reading stops at the matching brace
     compact = F.when(raw.startswith("{"), F.get_json_object(raw, "$"))
     return docs.select("chronicle", "page_key", *[base_stats_column(d, k) for k in STAT_NAMES],
                        F.when(F.coalesce(compact.startswith("{"), F.lit(False)), compact).alias("class_data"))

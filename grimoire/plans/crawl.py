@@ -123,7 +123,7 @@ def shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = matching(crawl_files(spark, data_dir), SHARDS)
     if files.select("path").limit(1).count() == 0:
         raise FileNotFoundError("no item checkpoint shard matches " + SHARDS)
-    recs = _record_map(read_delimited(files, "\t"))
+    recs = _record_map(read_delimited(files, "\t", keep_empty=True))
     r = F.col("rec")
     return recs.select(
         "path", "modified_at", "line_no",
@@ -138,9 +138,10 @@ def checkpoint_shard_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per checkpoint shard, plus a total row with NULL path."""
-    rows = shard_rows(spark, data_dir)
-    return rows.rollup("path").agg(F.count("*").alias("rows"))
+    """Rows per checkpoint shard, 0 for one with only a header, plus a total row with NULL path."""
+    rows = shard_rows(spark, data_dir).select("path", F.lit(1).alias("n"))
+    paths = matching(crawl_files(spark, data_dir), SHARDS).select("path", F.lit(0).alias("n"))
+    return rows.unionByName(paths).rollup("path").agg(F.sum("n").alias("rows"))
 
 
 def item_key(c: Column) -> Column:

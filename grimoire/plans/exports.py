@@ -87,7 +87,7 @@ def missing_as(df: DataFrame, token: str) -> DataFrame:
 
 def coerce_stat(c: Column) -> Column:
     """Integer stat: junk stripped, rounded half to even, zero is NULL."""
-    num = F.regexp_replace(c.cast("string"), r"[^0-9.\-]", "").try_cast("double")
+    num = F.coalesce(c.try_cast("double"), F.regexp_replace(c.cast("string"), r"[^0-9.\-]", "").try_cast("double"))
     return F.nullif(F.bround(num, 0).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
@@ -95,7 +95,7 @@ def export_item_details(spark: SparkSession, data_dir: str, out: str) -> str:
     """Item details as TSV: stat columns coerced to integers, nested sections as JSON text
     (empty is NULL), missing text as 'Null'."""
     d = items.item_details_export(spark, data_dir)
-    stat_cols = [coerce_stat(F.col("stats")[s]).alias(s) for s in crawl.INT_STATS]
+    stat_cols = [coerce_stat(F.col("stats")[s]).alias(s) for s in [*crawl.INT_STATS, "atk_spd"]]
     flat = d.select(
         "item_id", "item_name", "item_grade", "item_icon", "chronicle", "type", "subtype", "link", *stat_cols,
         *[to_json_text(F.col(c)).alias(c) for c in

@@ -8,6 +8,7 @@ XML class trees are walked element by element in document order.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,14 @@ XML_SCHEMA = (
 )
 
 
-def _delimited_runner(sep: str, schema: StructType):
+def _delimited_runner(sep: str, keep_empty: bool, schema: StructType):
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         import csv
         import io
 
+        csv.field_size_limit(2**31 - 1)  # nested columns hold long JSON texts
         for batch in batches:
             cols = batch.to_pydict()
             out = []
@@ -44,7 +46,7 @@ def _delimited_runner(sep: str, schema: StructType):
                     if header is None:
                         header = rec
                         continue
-                    if not rec or all(f.strip() == "" for f in rec):
+                    if not rec or not keep_empty and all(f.strip() == "" for f in rec):
                         continue
                     n += 1
                     out.append({"path": cols["path"][i], "modified_at": cols["modified_at"][i], "line_no": n,
@@ -54,12 +56,15 @@ def _delimited_runner(sep: str, schema: StructType):
     return run
 
 
-def read_delimited(files: DataFrame, sep: str) -> DataFrame:
-    """One row per record after the header of each file: path, modified_at, line_no, header, fields."""
+def read_delimited(files: DataFrame, sep: str, keep_empty: bool = False) -> DataFrame:
+    """One row per record after the header of each file: path, modified_at, line_no, header, fields.
+
+    Records whose fields are all empty are left out unless keep_empty is set; blank lines always are.
+    """
     ship_package(files.sparkSession)
     schema = StructType.fromDDL(RECORD_SCHEMA)
     src = files.select("path", "modified_at", "content")
-    return src.mapInArrow(_delimited_runner(sep, schema), schema)
+    return src.mapInArrow(_delimited_runner(sep, keep_empty, schema), schema)
 
 
 def _xml_runner(schema: StructType):
@@ -103,6 +108,25 @@ def _xml_runner(schema: StructType):
     return run
 
 
+def broken_xml_files(files: DataFrame) -> DataFrame:
+    """path and error of the files that are no well-formed XML."""
+    ship_package(files.sparkSession)
+
+    @F.pandas_udf("string")
+    def fault(contents: pd.Series) -> pd.Series:
+        import xml.etree.ElementTree as ET
+
+        def error(text):
+            try:
+                ET.fromstring((text or "").encode("utf-8"))
+            except ET.ParseError as e:
+                return str(e)
+
+        return contents.map(error, na_action=None).astype(object)
+
+    return files.select("path", fault("content").alias("error")).where("error is not null")
+
+
 def read_class_tree_xml(files: DataFrame) -> DataFrame:
     """Races, subtypes and classes of stored class-tree XML files, at every depth, in document order."""
     ship_package(files.sparkSession)

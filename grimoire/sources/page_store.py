@@ -24,7 +24,7 @@ PAGE = ["chronicle", "kind", "page_key"]
 
 def write_page_store(pages: DataFrame, root: str) -> str:
     """Add a snapshot of pages under root; returns the snapshot folder."""
-    run = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     folder = os.path.join(root, f"run={run}")
     (
         pages.select(*STORE_COLUMNS)
@@ -41,10 +41,10 @@ def read_page_store(spark: SparkSession, root: str) -> DataFrame:
     df = df.select(
         F.col("chronicle").cast("string").alias("chronicle"),
         F.col("kind").cast("string").alias("kind"),
-        "page_key", "fetch_id", "fetched_at", "url", "html", "n_fetches",
+        "page_key", "fetch_id", "fetched_at", "url", "html", "n_fetches", "run",
     )
     latest = F.struct("fetched_at", "fetch_id")
     best = df.groupBy(*PAGE).agg(F.max_by("fetch_id", latest).alias("fetch_id"))
     rows = df.join(best.select("fetch_id"), "fetch_id")
-    agg = rows.groupBy("fetch_id").agg(F.first(F.struct(*[c for c in STORE_COLUMNS if c != "fetch_id"])).alias("r"))
+    agg = rows.groupBy("fetch_id").agg(F.max_by(F.struct(*[c for c in STORE_COLUMNS if c != "fetch_id"]), "run").alias("r"))
     return agg.select("fetch_id", "r.*").select(*STORE_COLUMNS)

@@ -28,13 +28,8 @@ def fetch_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> Data
     from grimoire.sources.tables import tune_for_wide_rows
 
     tune_for_wide_rows(spark)
-    schema = spark.read.parquet(os.path.join(data_dir, f"{WIKI_PAGES}*.parquet")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{WIKI_PAGES}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(data_dir)
-    )
+    files = os.path.join(data_dir, f"{WIKI_PAGES}*.parquet")  # single files, or folders of them
+    return spark.readStream.schema(spark.read.parquet(files).schema).option("maxFilesPerTrigger", max_files).parquet(files)
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
