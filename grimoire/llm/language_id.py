@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from grimoire.operators.extract import ship_package
 from grimoire.sources.tables import read_table
 
-PER_LANGUAGE = 400
-WIDTH = 8192
+PER_LANGUAGE = 300
+WIDTH = 1 << 12
 UNKNOWN = "und"
 
 # Language families by ISO 639-1 code.
@@ -48,7 +48,7 @@ def letter_triples(text: str | None) -> np.ndarray:
     if len(b) < 3:
         return np.zeros(WIDTH, dtype=np.float32)
     mixed = ((b[:-2] << 16) | (b[1:-1] << 8) | b[2:]) * np.uint32(2654435761)
-    v = np.sqrt(np.bincount(mixed >> np.uint32(19), minlength=WIDTH)).astype(np.float32)
+    v = np.sqrt(np.bincount(mixed >> np.uint32(20), minlength=WIDTH)).astype(np.float32)
     return v / np.linalg.norm(v)
 
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from grimoire.operators.extract import ship_package
 from grimoire.sources.tables import read_table
 
-PER_LABEL = 1500
+PER_LABEL = 1000
 NEIGHBOURS = 15
 TOPICS = 32
-WIDTH = 2048
+WIDTH = 1 << 10
 
 # Byte table of character shapes: small letters and non-ASCII bytes are a, capitals A, digits 0, other characters themselves.
 _SHAPES = bytes(
@@ -40,7 +40,7 @@ def form_counts(text: str | None) -> np.ndarray:
     out = np.zeros(WIDTH, dtype=np.float32)
     if len(shape) >= 3:
         mixed = ((shape[:-2] << 16) | (shape[1:-1] << 8) | shape[2:]) * np.uint32(2654435761)
-        out += np.sqrt(np.bincount(mixed >> np.uint32(21), minlength=WIDTH) / len(mixed))
+        out += np.sqrt(np.bincount(mixed >> np.uint32(22), minlength=WIDTH) / len(mixed))
     tokens = raw.split()
     for k in (1, 2):
         if len(tokens) > k:
@@ -53,8 +53,8 @@ class QualityModel:
         """x: counts of the labelled texts; labels: 0 to 1."""
         self.labels = labels.astype(np.float32)
         self.idf = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
-        values, vectors = np.linalg.eigh((x * self.idf).T @ (x * self.idf)) if len(x) else (np.zeros(WIDTH), np.eye(WIDTH))
-        self.topics = vectors[:, np.argsort(values)[::-1][:TOPICS]].astype(np.float32)
+        weighted = x * self.idf
+        self.topics = np.linalg.eigh(weighted.T @ weighted)[1][:, -TOPICS:].copy()  # the largest come last
         self.vectors = self._place(x)
 
     def _place(self, x: np.ndarray) -> np.ndarray:
