@@ -51,11 +51,11 @@ def test_lines_keep_one_occurrence(spark):
 
 def test_simhash_counts_bits(spark):
     rnd = random.Random(5)
-    for n, field in ((1, 8), (127, 8), (128, 16), (3000, 16)):
+    for n in (1, 2, 127, 128, 3000):
         hashes = [rnd.randrange(-(2**63), 2**63) for _ in range(n)]
         want = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > n)
-        df = spark.createDataFrame([(hashes,)], "h array<bigint>")
-        assert df.select(fuzzy_lines.simhash(df.h, field)).first()[0] % 2**64 == want
+        df = spark.createDataFrame([(h,) for h in hashes], "h long")
+        assert df.agg(fuzzy_lines.simhash(df.h)).first()[0] % 2**64 == want
 
 
 def near_copies(base: list[str], n: int, seed: int) -> list[str]:
