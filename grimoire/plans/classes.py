@@ -168,8 +168,17 @@ def class_documents_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_level_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skills a class learns at each level, read from the class's level pages."""
+def skill_id_of(link: Column) -> Column:
+    return regex_long(link, r"/skill/(\d+)-")
+
+
+def skill_level_of(additional: Column) -> Column:
+    """The level in a card's note; a card without one stands for level 1."""
+    return F.coalesce(regex_long(additional, r"Lv\.\s*(\d+)"), F.lit(1).cast("bigint"))
+
+
+def class_level_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored level pages that class pages link to: chronicle, class_page_key, level, doc."""
     classes = current_docs(spark, data_dir, "class", "class")
     links = classes.select(
         "chronicle", F.col("page_key").alias("class_page_key"), F.explode("doc.level_links").alias("t")
@@ -182,12 +191,18 @@ def class_level_skills(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("chronicle").alias("_c"), F.col("page_key").alias("level_key"), "doc"
     )
     j = links.join(levels, links["chronicle"].eqNullSafe(levels["_c"]) & (links["level_key"] == levels["level_key"]))
-    x = j.select("chronicle", "class_page_key", "level", F.posexplode("doc.rows").alias("pos", "r"))
+    return j.select("chronicle", "class_page_key", "level", "doc")
+
+
+def class_level_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills a class learns at each level, read from the class's level pages."""
+    pages = class_level_docs(spark, data_dir)
+    x = pages.select("chronicle", "class_page_key", "level", F.posexplode("doc.rows").alias("pos", "r"))
     f = cards.fields(F.col("r.card"))
     return x.select(
         "chronicle", "class_page_key", "level", (F.col("pos") + 1).cast("int").alias("ord"),
-        regex_long(f["link"], r"/skill/(\d+)-").alias("id"), f["name"].alias("name"),
-        F.coalesce(regex_long(f["additional"], r"Lv\.\s*(\d+)"), F.lit(1).cast("bigint")).alias("skill_level"),
+        skill_id_of(f["link"]).alias("id"), f["name"].alias("name"),
+        skill_level_of(f["additional"]).alias("skill_level"),
         f["icon"].alias("icon"), f["link"].alias("url"), clean_text("r.note").alias("note"),
     )
 
