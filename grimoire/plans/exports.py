@@ -1,8 +1,7 @@
 """File exports of the catalogue tables, each in the dialect its consumers read.
 
-Every function builds its table, writes it under ``out`` (a folder; Spark writes part
-files in parallel, which concatenated in name order form the file) and returns the
-path. The target must not exist yet; nothing is replaced. Nested columns become JSON text, missing values become the export token where
+Every function builds its table, writes it under ``out`` (a folder of part files and one header, see
+``grimoire.sources.writers``) and returns the path. The target must not exist yet; nothing is replaced. Nested columns become JSON text, missing values become the export token where
 the format asks for one.
 """
 
@@ -15,11 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from grimoire.plans import classes, crawl, items, lists, npcs, quests, recipes, skills
+from grimoire.session import new_run_dir
 from grimoire.sources.writers import (
-    flatten_nested, to_json_text, write_csv, write_tsv, write_tsv_escaped, write_tsv_plain,
+    flatten_nested, read_tsv, to_json_text, write_csv, write_tsv, write_tsv_escaped, write_tsv_plain,
 )
 
 
+ITEM_DETAIL_COLUMNS = ", ".join([
+    "item_id bigint",
+    "item_name string, item_grade string, item_icon string, item_skills string, item_description_json string, item_set string",
+    "chronicle string, type string, subtype string, link string",
+    *[f"{stat} bigint" for stat in crawl.INT_STATS],
+    "can_it_be_used_at_the_olympiad string, restrictions string, recipes string, drops string, quest_rewards string",
+    "quest_goal string, contained string, crystals string, soul_crystals string, extra string",
+])
+
+
 def _path(out: str, name: str) -> str:
     return os.path.join(out, name)
 
@@ -91,22 +101,44 @@ def coerce_stat(c: Column) -> Column:
     return F.nullif(F.bround(num, 0).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def export_item_details(spark: SparkSession, data_dir: str, out: str) -> str:
-    """Item details as TSV: stat columns coerced to integers, nested sections as JSON text
-    (empty is NULL), missing text as 'Null'."""
-    d = items.item_details_export(spark, data_dir)
-    stat_cols = [coerce_stat(F.col("stats")[s]).alias(s) for s in [*crawl.INT_STATS, "atk_spd"]]
-    flat = d.select(
-        "item_id", "item_name", "item_grade", "item_icon", "chronicle", "type", "subtype", "link", *stat_cols,
-        *[to_json_text(F.col(c)).alias(c) for c in
-          ("extra", "restrictions", "skills", "description", "set", "recipes", "drops", "quest_rewards",
-           "quest_goal", "contained", "crystals", "soul_crystals")],
+def item_detail_fields(details: DataFrame) -> DataFrame:
+    """Item details as flat fields: known stats as integers, nested sections as JSON text, missing text as 'Null'.
+
+    ``extra`` is one JSON object of everything without a column here, unrounded numbers included.
+    """
+    others = F.map_filter("stats", lambda k, v: ~k.isin(crawl.INT_STATS))
+    none = F.create_map().cast("map<string,variant>")
+    numbers = F.coalesce(F.transform_values(others, lambda k, v: v.cast("variant")), none)
+    texts = F.map_filter("extra", lambda k, v: ~F.coalesce(F.map_contains_key(others, k), F.lit(False)))
+    texts = F.coalesce(F.transform_values(texts, lambda k, v: v.cast("variant")), none)
+
+    def json(c: str, name: str | None = None) -> Column:
+        return to_json_text(F.col(c)).alias(name or c)
+
+    flat = details.select(
+        "item_id", "item_name", "item_grade", "item_icon", json("skills", "item_skills"),
+        json("description", "item_description_json"), json("set", "item_set"), "chronicle", "type", "subtype", "link",
+        *[coerce_stat(F.col("stats")[s]).alias(s) for s in crawl.INT_STATS],
+        F.col("extra")["can_it_be_used_at_the_olympiad"].alias("can_it_be_used_at_the_olympiad"),
+        *[json(c) for c in ("restrictions", "recipes", "drops", "quest_rewards", "quest_goal", "contained", "crystals", "soul_crystals")],
+        to_json_text(F.map_concat(texts, numbers)).alias("extra"),
     )
+    return missing_as(flat, "Null")
+
+
+def export_item_details(spark: SparkSession, data_dir: str, out: str) -> str:
+    """Item details as TSV with minimal quoting, in the fields of ``item_detail_fields``."""
     p = _path(out, "items_details.tsv")
-    write_tsv(missing_as(flat, "Null"), p)
+    write_tsv(item_detail_fields(items.item_details_export(spark, data_dir)), p)
     return p
 
 
+def item_details_tsv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes the item detail file, to a new folder unless one is given, and reads it back."""
+    path = export_item_details(spark, data_dir, out or new_run_dir(spark, "item-details"))
+    return read_tsv(spark, path, ITEM_DETAIL_COLUMNS)
+
+
 def export_npc_details(spark: SparkSession, data_dir: str, out: str, chronicle: str = "lu4") -> str:
     """NPC details as unquoted TSV: text sanitized, nested columns as JSON ('[]' or '{}' when empty)."""
     d = npcs.npc_details_export(spark, data_dir, chronicle)
@@ -182,10 +214,10 @@ def class_document_text(docs: DataFrame) -> DataFrame:
 
 
 def write_class_documents(spark: SparkSession, data_dir: str, out: str) -> str:
-    """One XML document per class in a folder per chronicle and class key."""
+    """One XML document per class, in folders by chronicle, class key and place in the tree, as names repeat."""
     p = _path(out, "classes")
     docs = class_document_text(classes.class_documents_split(spark, data_dir))
-    docs.select("chronicle", "class_key", "value").write.partitionBy("chronicle", "class_key").text(p)
+    docs.write.partitionBy("chronicle", "class_key", "node_id").text(p)
     return p
 
 

@@ -7,13 +7,14 @@
 - ``tsv_escaped``: tab-separated, backslash, tab and newline escaped with a backslash;
 - ``csv``: comma-separated with minimal quoting.
 
-Nested columns are written as JSON text. All writers produce UTF-8 with a header
-line and write in parallel; part files concatenated in name order form the file.
+Nested columns are written as JSON text. All writers produce UTF-8 and write their rows in parallel. The one
+header line stands in the sub-folder ``_header``, which Spark's readers skip: ``cat _header/part-* part-*`` gives
+the whole file, and ``read_tsv`` reads the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -38,20 +39,25 @@ def flatten_nested(df: DataFrame, empty_array: str | None = None, empty_map: str
     return df.select(*cols)
 
 
+QUOTED = {
+    "quote": '"', "escape": '"', "emptyValue": "", "encoding": "UTF-8", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _header(df: DataFrame, path: str, sep: str) -> None:
+    line = df.sparkSession.createDataFrame([(sep.join(df.columns),)], "value string")
+    line.coalesce(1).write.mode("errorifexists").text(f"{path}/_header")
+
+
 def _csv(df: DataFrame, path: str, sep: str, null_value: str = "") -> None:
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", null_value)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    df.write.mode("errorifexists").options(sep=sep, header=False, nullValue=null_value, **QUOTED).csv(path)
+    _header(df, path, sep)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows written by ``write_tsv``; a value may hold tabs, quotes and line breaks."""
+    return spark.read.schema(schema).options(sep="\t", header=False, multiLine=True, **QUOTED).csv(path)
 
 
 def write_tsv(df: DataFrame, path: str, null_value: str = "") -> None:
@@ -63,12 +69,8 @@ def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
 
 
 def _text_lines(df: DataFrame, path: str, fields: list[Column]) -> None:
-    header = "\t".join(df.columns)
-    body = df.select(F.concat_ws("\t", *fields).alias("value"))
-    spark = df.sparkSession
-    head = spark.createDataFrame([(header, 0)], "value string, _k int")
-    lines = head.unionByName(body.withColumn("_k", F.lit(1)))
-    lines.orderBy("_k").select("value").write.mode("errorifexists").text(path)
+    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path)
+    _header(df, path, "\t")
 
 
 def write_tsv_plain(df: DataFrame, path: str, null_value: str = "") -> None:

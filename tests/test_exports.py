@@ -5,26 +5,31 @@ from __future__ import annotations
 import csv
 import glob
 import io
+import json
 import os
 
-from grimoire.plans import exports, lists, quests, recipes
+from grimoire.plans import classes, exports, items, lists, quests, recipes
+from grimoire.sources import writers
 
 
 def read_parts(folder: str) -> str:
-    return "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(os.path.join(folder, "part-*"))))
+    """The whole file: its header, then every part."""
+    found = [sorted(glob.glob(os.path.join(folder, *sub, "part-*"))) for sub in (["_header"], [])]
+    return "".join(open(f, encoding="utf-8", newline="").read() for part in found for f in part)
 
 
 def test_quoted_tsv_round_trip(spark, sf_small, tmp_path):
     path = exports.export_skill_list(spark, sf_small, str(tmp_path))
     want = lists.skill_list_export(spark, sf_small).collect()
-    back = spark.read.option("header", True).option("sep", "\t").option("escape", '"').csv(path)
+    back = writers.read_tsv(spark, path, lists.skill_list_export(spark, sf_small).schema)
     assert back.count() == len(want)
     assert sorted(r.skill_link for r in back.collect()) == sorted(r.skill_link for r in want)
 
 
 def test_csv_npc_list(spark, sf_small, tmp_path):
     text = read_parts(exports.export_npc_list(spark, sf_small, str(tmp_path)))
-    rows = [r for r in csv.reader(io.StringIO(text)) if r != ["name", "level", "url"]]
+    head, *rows = csv.reader(io.StringIO(text))
+    assert head == ["name", "level", "url"]
     want = lists.npc_list_export(spark, sf_small).collect()
     assert sorted((r[0], int(r[1]), r[2]) for r in rows) == sorted((w.name, w.level, w.url) for w in want)
 
@@ -42,5 +47,41 @@ def test_escaped_and_plain_tsv_keep_one_line_per_row(spark, sf_small, tmp_path):
 
 def test_class_documents(spark, sf_small, tmp_path):
     path = exports.write_class_documents(spark, sf_small, str(tmp_path))
-    files = glob.glob(os.path.join(path, "chronicle=*", "class_key=*", "part-*"))
-    assert files and all("<class>" in open(f, encoding="utf-8").read() for f in files)
+    files = glob.glob(os.path.join(path, "chronicle=*", "class_key=*", "node_id=*", "part-*"))
+    assert len(files) == classes.class_documents_split(spark, sf_small).count() and all("<class>" in open(f, encoding="utf-8").read() for f in files)
+
+
+def test_parts_form_one_file_with_one_header(spark, tmp_path):
+    values = ["plain", 'a "quoted" word', "tab\there", "two\nlines", "  outer spaces ", "Лук é", "back\\slash", "carriage\r\nreturn", '"', "\r", None]
+    rows = [(k, v) for k, v in enumerate(values * 3)]
+    df = spark.createDataFrame(rows, "id long, text string").repartition(4)
+    writers.write_tsv(df, f"{tmp_path}/t.tsv")
+    assert len(glob.glob(f"{tmp_path}/t.tsv/part-*")) == 4
+    head, *body = csv.reader(io.StringIO(read_parts(f"{tmp_path}/t.tsv"), newline=""), delimiter="\t")
+    assert head == ["id", "text"] and sorted((int(k), v or None) for k, v in body) == rows
+    assert sorted(tuple(r) for r in writers.read_tsv(spark, f"{tmp_path}/t.tsv", df.schema).collect()) == rows
+
+
+def test_item_fields_keep_every_stat(spark):
+    """Made-up details: large and half values, stats without a column, a key in both maps, nothing at all."""
+    schema = "item_id long, item_name string, item_grade string, item_icon string, chronicle string, type string, subtype string, link string, " \
+        "stats map<string,double>, extra map<string,string>, restrictions map<string,boolean>, skills array<struct<name:string,level:long>>, " \
+        "description array<string>, set array<string>, recipes array<string>, drops array<string>, quest_rewards array<string>, " \
+        "quest_goal array<string>, contained array<string>, crystals array<string>, soul_crystals array<string>"
+    stats = {"p_atk": 12345678.0, "m_atk": 2.5, "weight": 0.0, "selling_price_npc": 25000000.0, "atk_spd": 379.5, "both": 1.0}
+    extra = {"can_it_be_used_at_the_olympiad": "Да", "both": "text"}
+    rows = [(1, "Лук", None, "", "lu4", "nan", None, "/item/1", stats, extra, {}, [("é", None)], *[None] * 8, []), (2, *[None] * 20)]
+    full, empty = exports.item_detail_fields(spark.createDataFrame(rows, schema)).orderBy("item_id").collect()
+    assert (full.p_atk, full.m_atk, full.weight, full.selling_price_npc, full.accuracy) == (12345678, 2, None, 25000000, None)
+    assert json.loads(full.extra) == {"atk_spd": 379.5, "both": 1.0, "can_it_be_used_at_the_olympiad": "Да"}
+    assert (full.item_grade, full.item_icon, full.type, full.restrictions, full.soul_crystals) == ("Null",) * 5
+    assert full.item_skills == '[{"name":"é","level":null}]' and full.can_it_be_used_at_the_olympiad == "Да"
+    assert {v for k, v in empty.asDict().items() if k != "item_id"} == {None, "Null"}
+
+
+def test_item_detail_file_reads_back(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.1"
+    want = exports.item_detail_fields(items.item_details_export(spark, folder))
+    got = exports.item_details_tsv(spark, folder, str(tmp_path))
+    assert got.dtypes == want.dtypes and got.count() > 0
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
