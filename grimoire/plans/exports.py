@@ -198,29 +198,65 @@ def export_item_merge(spark: SparkSession, data_dir: str, out: str) -> str:
     return p
 
 
-def class_document_text(docs: DataFrame) -> DataFrame:
-    """One small XML document per class."""
-    def el(name: str, c: Column) -> Column:
-        from grimoire.plans.classes import xml_attr
-
-        return F.concat(F.lit(f"  <{name}>"), F.coalesce(xml_attr(c), F.lit("")), F.lit(f"</{name}>"))
-
-    body = F.concat_ws(
-        "\n", F.lit('<?xml version="1.0" encoding="utf-8"?>'), F.lit("<class>"),
-        el("race", F.col("race")), el("subtype", F.col("subtype")), el("name", F.col("name")),
-        el("child_of", F.col("child_of")), el("parent_of", F.col("parent_of")), F.lit("</class>"),
+CLASS_SUMMARY = ["tab", "category", "id", "name", "level", "icon", "icon_panel", "url"]
+CLASS_SKILLS = ["level", "id", "name", "skill_level", "icon", "url", "note"]
+CLASS_PLACE = ["race", "subtype", "name", "child_of", "parent_of"]
+XML = {"rowTag": "class", "attributePrefix": "_", "ignoreSurroundingSpaces": "false"}
+
+
+def _listed(rows: DataFrame, page_key: str, order: list[str], fields: list[str], name: str) -> DataFrame:
+    """The rows of each class page as one array in page order."""
+    entry = F.struct(*order, F.struct(*fields).alias("entry"))
+    listed = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["entry"])
+    return rows.groupBy(F.col("chronicle").alias("_chronicle"), F.col(page_key).alias("_page")).agg(listed.alias(name))
+
+
+def class_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per class: its place in the tree, its skill summary and its skills by level."""
+    docs = classes.class_documents_split(spark, data_dir)
+    docs = docs.withColumn("page", classes.class_page_key(F.col("name"), F.col("node_id")))
+    summary = _listed(classes.class_skill_summary(spark, data_dir), "page_key", ["tab", "category", "ord"], CLASS_SUMMARY, "summary")
+    skills = _listed(classes.class_level_skills(spark, data_dir), "class_page_key", ["level", "ord"], CLASS_SKILLS, "skills")
+    for part in (summary, skills):
+        own = F.col("chronicle").eqNullSafe(F.col("_chronicle")) & (F.col("page") == F.col("_page"))
+        docs = docs.join(part, own, "left").drop("_chronicle", "_page")
+    return docs.select(
+        "chronicle", "node_id", "class_key", *CLASS_PLACE,
+        *[F.coalesce(c, F.array()).alias(c) for c in ("summary", "skills")],
     )
-    return docs.select("chronicle", "class_key", "node_id", body.alias("value"))
 
 
-def write_class_documents(spark: SparkSession, data_dir: str, out: str) -> str:
-    """One XML document per class, in folders by chronicle, class key and place in the tree, as names repeat."""
+def write_class_documents(docs: DataFrame, out: str) -> str:
+    """One XML file per class, in folders by chronicle, class key and place in the tree, as names repeat."""
     p = _path(out, "classes")
-    docs = class_document_text(classes.class_documents_split(spark, data_dir))
-    docs.write.partitionBy("chronicle", "class_key", "node_id").text(p)
+    content = F.struct(*[F.col(c).alias(f"_{c}") for c in CLASS_PLACE], "summary", "skills")
+    files = docs.select("chronicle", "class_key", "node_id", F.to_xml(content, XML).alias("value"))
+    files.write.partitionBy("chronicle", "class_key", "node_id").text(p)
     return p
 
 
+def read_class_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The files of ``write_class_documents``, one row each."""
+    files = spark.read.schema("value string, chronicle string, class_key string, node_id string").text(path, wholetext=True)
+    number = {"id", "level", "skill_level"}
+
+    def entries(fields: list[str]) -> str:
+        return "array<struct<" + ", ".join(f"{f}: {'bigint' if f in number else 'string'}" for f in fields) + ">>"
+
+    schema = ", ".join([*[f"_{c} string" for c in CLASS_PLACE], f"summary {entries(CLASS_SUMMARY)}", f"skills {entries(CLASS_SKILLS)}"])
+    read = files.withColumn("doc", F.from_xml("value", schema, XML))
+    return read.select(
+        "chronicle", "node_id", "class_key", *[F.col(f"doc._{c}").alias(c) for c in CLASS_PLACE],
+        *[F.coalesce(F.col(f"doc.{c}"), F.array()).alias(c) for c in ("summary", "skills")],
+    )
+
+
+def class_document_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes one XML file per class, to a new folder unless one is given, and reads them back."""
+    out = out or new_run_dir(spark, "class-documents")
+    return read_class_documents(spark, write_class_documents(class_documents(spark, data_dir), out))
+
+
 def write_class_tree_xml(spark: SparkSession, data_dir: str, out: str, with_skills: bool = False) -> str:
     """Each chronicle's class tree as an indented XML file (one folder per chronicle)."""
     p = _path(out, "class_trees")

@@ -45,10 +45,25 @@ def test_escaped_and_plain_tsv_keep_one_line_per_row(spark, sf_small, tmp_path):
         assert all(len(line.split("\t")) == len(df.columns) for line in lines)
 
 
-def test_class_documents(spark, sf_small, tmp_path):
-    path = exports.write_class_documents(spark, sf_small, str(tmp_path))
-    files = glob.glob(os.path.join(path, "chronicle=*", "class_key=*", "node_id=*", "part-*"))
-    assert len(files) == classes.class_documents_split(spark, sf_small).count() and all("<class>" in open(f, encoding="utf-8").read() for f in files)
+def test_class_documents_read_back(spark, sf_small, tmp_path):
+    want = exports.class_documents(spark, sf_small)
+    got = exports.class_document_files(spark, sf_small, str(tmp_path))
+    files = glob.glob(f"{tmp_path}/classes/chronicle=*/class_key=*/node_id=*/part-*")
+    assert len(files) == want.count() == classes.class_documents_split(spark, sf_small).count()
+    assert got.dtypes == want.dtypes and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert sum(len(r.skills) for r in want.collect()) > 0 and sum(len(r.summary) for r in want.collect()) > 0
+
+
+def test_class_documents_keep_any_text(spark, tmp_path):
+    """Made-up classes with markup, quotes, outer spaces and missing fields."""
+    skill = (1, 7, ' <b> & "quotes" é\n', None, "", None, "x > y")
+    rows = [("lu4", "1.2", "A_B", None, "", 'A "B"', "none", " <c> ", [], [skill, (None,) * 7]), (None, "1.10", "A_B", *["é"] * 5, [], [])]
+    schema = "chronicle string, node_id string, class_key string, race string, subtype string, name string, child_of string, parent_of string, " \
+        "summary array<struct<tab:string,category:string,id:long,name:string,level:long,icon:string,icon_panel:string,url:string>>, " \
+        "skills array<struct<level:long,id:long,name:string,skill_level:long,icon:string,url:string,note:string>>"
+    docs = spark.createDataFrame(rows, schema)
+    back = exports.read_class_documents(spark, exports.write_class_documents(docs, str(tmp_path)))
+    assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
 
 
 def test_parts_form_one_file_with_one_header(spark, tmp_path):
