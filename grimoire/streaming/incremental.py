@@ -68,16 +68,14 @@ def run_page_sync(stream: DataFrame, root: str, checkpoint: str, available_now:
 
 def read_page_store_log(spark: SparkSession, root: str) -> DataFrame:
     """The current pages held by a synced store: latest usable version per page."""
-    log = collapse_copies(spark.read.parquet(os.path.join(root, "log")).drop("batch_id", "attempt"), ["fetch_id"])
-    counts = log.groupBy(*PAGE_KEY).agg(F.count("*").alias("n_fetches"))
-    latest = F.struct("fetched_at", "fetch_id")
-    best = log.where("usable").groupBy(*PAGE_KEY).agg(F.max_by("fetch_id", latest).alias("fetch_id"))
-    rows = log.join(best.select("fetch_id"), "fetch_id")
-    keys = [rows[k].eqNullSafe(counts[k]) for k in PAGE_KEY]
-    out = rows.join(counts, keys).select(
-        *[rows[k] for k in PAGE_KEY], "fetch_id", "fetched_at", absolute_url("url").alias("url"), "html", "n_fetches"
-    )
-    return out
+    log = spark.read.parquet(os.path.join(root, "log")).drop("batch_id", "attempt")
+    # Versions are chosen from the small columns, so only the HTML of current pages is moved.
+    facts = collapse_copies(log.drop("html"), ["fetch_id"])
+    latest = F.when(F.col("usable"), F.struct("fetched_at", "fetch_id"))
+    best = facts.groupBy(*PAGE_KEY).agg(F.max_by("fetch_id", latest).alias("fetch_id"), F.count("*").alias("n_fetches"))
+    best = best.where("fetch_id is not null").select("fetch_id", "n_fetches")
+    rows = collapse_copies(log.join(best, "fetch_id"), ["fetch_id"])
+    return rows.select(*PAGE_KEY, "fetch_id", "fetched_at", absolute_url("url").alias("url"), "html", "n_fetches")
 
 
 def page_store_incremental_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
