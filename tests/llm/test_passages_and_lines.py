@@ -45,17 +45,24 @@ def test_lines_keep_one_occurrence(spark):
     got = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS))
     assert got.columns == ["doc_id", "text", "lang", "key", "line_counts"]
     text = {r.doc_id: r.text for r in got.collect()}
-    assert text[1] == rows[0][1] and text[3] == "" and text[2] in ("short one", rows[1][1])
+    assert text[1] == rows[0][1] and text[3] == "" and text[2] == "short one"
     assert (text[90], text[91], text[92], text[None]) == (None, "", "ü", "no id") and got.count() == len(rows)
 
 
-def test_simhash_counts_bits(spark):
+def test_lines_with_changed_words_are_found(spark):
     rnd = random.Random(5)
-    for n in (1, 2, 127, 128, 3000):
-        hashes = [rnd.randrange(-(2**63), 2**63) for _ in range(n)]
-        want = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > n)
-        df = spark.createDataFrame([(h,) for h in hashes], "h long")
-        assert df.agg(fuzzy_lines.simhash(df.h)).first()[0] % 2**64 == want
+    for share in (10, 5):
+        texts = []
+        for k in range(300):
+            words = prose(1000 + k, rnd.choice([10, 20, 40, 90]))
+            near = list(words)
+            for at in rnd.sample(range(len(near)), len(near) // share):
+                near[at] = f"new{rnd.randrange(10**6)}"
+            texts += [" ".join(words), " ".join(near)]
+        texts += ["one two three four five", "one two other four five"]
+        got = fuzzy_lines.drop_repeated_lines(spark.createDataFrame([(k, t, "en", "k") for k, t in enumerate(texts)], DOCS))
+        left = {r.doc_id for r in got.filter("text != ''").collect()}
+        assert left >= {*range(0, 600, 2), 600} and len(left) - 301 <= (1 - fuzzy_lines.RECALL) * 300
 
 
 def near_copies(base: list[str], n: int, seed: int) -> list[str]:
