@@ -65,6 +65,15 @@ def test_lines_with_changed_words_are_found(spark):
         assert left >= {*range(0, 600, 2), 600} and len(left) - 301 <= (1 - fuzzy_lines.RECALL) * 300
 
 
+def test_alike_lines_meet_among_many_with_the_same_runs(spark):
+    # Each pair shares only two runs of words, and each of these stands in many lines that are unlike both.
+    pairs = [[f"red green blue {a}{k} one two three {b}{k} p{k} q{k}" for a, b in ("ab", "cd")] for k in range(12)]
+    others = [" ".join([run, *prose(100 * n + k, 7)]) for n, run in enumerate(("red green blue", "one two three"), 50) for k in range(60)]
+    texts = [t for pair in pairs for t in pair] + others
+    got = fuzzy_lines.drop_repeated_lines(spark.createDataFrame([(k, t, "en", "k") for k, t in enumerate(texts)], DOCS))
+    assert {r.doc_id for r in got.filter("text = ''").collect()} == set(range(1, 24, 2))
+
+
 def near_copies(base: list[str], n: int, seed: int) -> list[str]:
     rnd = random.Random(seed)
     out = []
