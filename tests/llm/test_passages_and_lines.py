@@ -65,6 +65,13 @@ def test_lines_with_changed_words_are_found(spark):
         assert left >= {*range(0, 600, 2), 600} and len(left) - 301 <= (1 - fuzzy_lines.RECALL) * 300
 
 
+def test_copies_without_blanks_are_found(spark):
+    lines = ["这是一个没有空格的段落它在语料库中重复出现了很多次", "name\tprice\tweight\tgrade\tplace", "1,22,333,4444,55555,6", "short\tone"]
+    rows = [(k, "\n".join(lines), "en", "k") for k in range(2)] + [(2, "name price, weight; grade place", "en", "k")]
+    got = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: "\n".join(lines), 1: "short\tone", 2: ""}
+
+
 def test_alike_lines_meet_among_many_with_the_same_runs(spark):
     # Each pair shares only two runs of words, and each of these stands in many lines that are unlike both.
     pairs = [[f"red green blue {a}{k} one two three {b}{k} p{k} q{k}" for a, b in ("ab", "cd")] for k in range(12)]
