@@ -5,8 +5,8 @@ run of anchors is kept, and the gaps between them are aligned in the same way. T
 find their place is its coverage. Only stretches that hold enough of a notice's words are aligned, which loses nothing:
 coverage cannot exceed their share.
 
-Defined results: null, empty and wordless texts have no notice; repeated notices are all reported; overlapping finds of
-different notices are all reported; an existing column named ``notices`` is replaced.
+Defined results: null, empty and wordless texts have no notice; repeated notices are all reported; of finds that overlap,
+the one with the most words found less words missing is reported, and all of them if they are equal; an existing column named ``notices`` is replaced.
 """
 
 from __future__ import annotations
@@ -21,27 +21,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grimoire.llm.license_texts import NOTICES
 from grimoire.operators.extract import ship_package
 from grimoire.sources.tables import read_table
 
 LEAST_COVERAGE = 0.8
 
-# License notices by SPDX identifier, in their usual wording.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
-}
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 FOUND = "array<struct<license: string, coverage: double, first_char: int, end_char: int>>"
 
@@ -82,9 +67,9 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 class NoticeFinder:
-    def __init__(self, notices: dict[str, str], least: float):
+    def __init__(self, notices: dict[str, tuple[str, ...]], least: float):
         self.least = least
-        self.notices = [(name, _WORD.findall(text.lower())) for name, text in notices.items()]
+        self.notices = [(name, _WORD.findall(text.lower())) for name, texts in notices.items() for text in texts]
         self.bits: dict[str, int] = Counter()
         for k, (_, own) in enumerate(self.notices):
             for w in set(own):
@@ -111,12 +96,12 @@ class NoticeFinder:
                 pairs = align(tokens[start : start + width], own)
                 if len(pairs) >= need:
                     first, last = start + pairs[0][0], start + pairs[-1][0]
-                    out.append((name, len(pairs) / len(own), spans[first][0], spans[last][1]))
+                    out.append((2 * len(pairs) - len(own), first, last, (name, len(pairs) / len(own), spans[first][0], spans[last][1])))
                     done = last + 1
-        return out
+        return [found for score, first, last, found in out if not any(s > score and a <= last and first <= b for s, a, b, _ in out)]
 
 
-def license_notices(text: Column, spark: SparkSession, notices: dict[str, str] = NOTICES, least: float = LEAST_COVERAGE) -> Column:
+def license_notices(text: Column, spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTICES, least: float = LEAST_COVERAGE) -> Column:
     """Every notice in a text: license, coverage, and its place in characters."""
     ship_package(spark)
 
