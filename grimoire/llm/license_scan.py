@@ -89,12 +89,20 @@ class NoticeFinder:
             total = np.concatenate([[0], np.cumsum(has)])
             starts = np.flatnonzero(has)
             held = total[np.minimum(starts + width, len(has))] - total[starts]
-            done = 0
-            for start in starts[held >= need].tolist():
+            done, starts, held = 0, starts[held >= need].tolist(), held[held >= need].tolist()
+            for at, start in enumerate(starts):
                 if start < done:
                     continue
                 pairs = align(tokens[start : start + width], own)
                 if len(pairs) >= need:
+                    # The window may have opened at a stray word before the notice; a later one can hold more of it.
+                    for later in range(at + 1, len(starts)):
+                        if len(pairs) == len(own) or starts[later] > start + pairs[-1][0]:
+                            break
+                        if held[later] > len(pairs):
+                            other = align(tokens[starts[later] : starts[later] + width], own)
+                            if len(other) > len(pairs):
+                                start, pairs = starts[later], other
                     first, last = start + pairs[0][0], start + pairs[-1][0]
                     out.append((2 * len(pairs) - len(own), first, last, (name, len(pairs) / len(own), spans[first][0], spans[last][1])))
                     done = last + 1
