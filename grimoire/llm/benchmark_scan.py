@@ -25,6 +25,9 @@ from grimoire.operators.extract import ship_package
 from grimoire.sources.tables import read_table
 
 WINDOW = 10
+# Items of fewer words, such as "yes" or "Paris", also stand in documents that never saw the benchmark, so no document is dropped
+# for them.
+LEAST_EVIDENCE = 8
 # Bytes of benchmark text that one automaton holds; a larger benchmark is scanned in several blocks.
 BLOCK_BYTES = 8_000_000
 
@@ -130,9 +133,10 @@ def _covered_words(hits: Column) -> Column:
     return F.aggregate(spans, start, add, lambda acc: acc["n"])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Only the documents without any benchmark passage, columns unchanged."""
-    return scan_for_benchmark(docs, benchmark).filter(F.size("benchmark_scan.hits") == 0).select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_EVIDENCE) -> DataFrame:
+    """Only the documents without a passage of any benchmark item that has at least ``least_words`` words, columns unchanged."""
+    telling = benchmark.filter(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) >= least_words)
+    return scan_for_benchmark(docs, telling).filter(F.size("benchmark_scan.hits") == 0).select(*docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
