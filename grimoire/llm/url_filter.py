@@ -26,17 +26,36 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-# Labelled hosts; all are made up. Unwanted sites advertise in their names.
+# Labelled hosts; all are made up, from words of everyday sites and of advertising. None is taken from a table that is judged.
 WANTED = """
-city-library riverside-news anna toolkit weather gardeners bakery university trains museum recipes history photos-lake hospital
-thomas thehandbook other nation standard tonight schule thirteen journal kitchen northern thing within thinking theatre health
-another earth tionesta thanet sherwin brother thread leather mother thesis anthem renthe inland thor whistler ontario stationen
+village-school chemistry-notes garden-club open-maps bird-watching railway-society town-council math-lessons cooking-at-home
+art-gallery music-archive public-records science-today film-review book-corner river-walks mountain-huts local-farmers
+language-course astronomy-club old-postcards sailing-blog woodwork-tips city-transport health-service family-doctor law-library
+data-portal code-examples linux-guide physics-forum poetry-page museum-online free-software best-practices online-dictionary
+buy-local bank-of-england games-workshop link-road adult-education meteo encyclopedia newspaper parliament university
+orchestra kindergarten observatory botanics geology philosophy dictionary recipes gazette harbour forest bicycle pottery
+history theatre weather kitchen travel nature culture letters gardening printing knitting fishing painting photography
 """.split()
-UNWANTED = """
-cheap-pills cheap-watches best-casino casino-online casino-win free-pills spam-farm link-farm spam-links buy-followers cheap-meds
-hot-singles xxx-videos adult-cams win-money free-money free-bets best-bets fast-loans payday-loans viagra-shop poker-bonus torrent-warez
-content-farm pills-discount cheap-viagra spam-blog seo-farm porn-tube adult-site click-track ad-server free-casino spam-site win-prizes cheap-loans pills-online
+_THEMES = """
+village chemistry garden maps bird railway town mathematics cooking art music science film book river mountain farm language astronomy
+sailing wood city health family law data linux physics poetry history theatre weather travel nature bicycle pottery philosophy
 """.split()
+_KINDS = "school club society news museum library forum journal guide notes archive review lessons blog council project".split()
+_BAIT = "cheap free best buy win hot online discount instant easy cash real top mega fast secret".split()
+_GOODS = """
+pills meds viagra cialis pharmacy casino poker slots jackpot betting bets loans credit-now payday porn sex xxx cams escorts dating-girls
+replica-watches followers likes backlinks link-exchange spam seo-links torrents warez cracks keygen lottery prizes bitcoin-doubler
+""".split()
+
+
+def _paired(names: list[str], others: list[str]) -> list[str]:
+    """Each name with four different others, twice before and twice after it."""
+    pick = lambda k, n: others[(5 * k + 3 * n + 3) % len(others)]
+    return [h for k, w in enumerate(names) for h in (f"{pick(k, 0)}-{w}", f"{pick(k, 1)}-{w}", f"{w}-{pick(k, 2)}", f"{w}-{pick(k, 3)}")]
+
+
+WANTED += [h for h in _paired(_THEMES, _KINDS) if h not in WANTED]
+UNWANTED = _paired(_GOODS, _BAIT)
 # Forms that both kinds of site share, so that they carry no weight.
 FORMS = [
     (a, b)
