@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from grimoire.functions.text import absolute_url
 from grimoire.operators.pages import PAGE_KEY, collapse_copies, status_label
 from grimoire.sources.tables import WIKI_PAGES
+from grimoire.streaming import page_log
+from grimoire.streaming.page_log import write_batch
 
 FACT_COLS = ["fetch_id", "chronicle", "kind", "page_key", "url", "fetched_at", "stored_at", "usable"]
 
@@ -32,14 +34,6 @@ def fetch_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> Data
     return spark.readStream.schema(spark.read.parquet(files).schema).option("maxFilesPerTrigger", max_files).parquet(files)
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch to a new attempt folder; a replayed batch adds an identical
-    attempt, which the readers collapse, so nothing is ever rewritten or removed."""
-    import uuid
-
-    df.write.parquet(os.path.join(root, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}"))
-
-
 def _facts(batch: DataFrame) -> DataFrame:
     out = batch.select(
         "fetch_id", *PAGE_KEY, "url", "fetched_at", "stored_at",
@@ -50,13 +44,13 @@ def _facts(batch: DataFrame) -> DataFrame:
 
 def run_page_sync(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Start (and with available_now, finish) the page-store sync over a fetch stream."""
-    log = os.path.join(root, "log")
+    log = page_log.stream_log(root, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         facts = _facts(batch)
         # Keep HTML only for usable fetches; the others only count towards n_fetches.
         facts = facts.withColumn("html", F.when(F.col("usable"), F.col("html")))
-        _write_batch(facts, log, batch_id)
+        write_batch(facts, log, batch_id)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -66,25 +60,23 @@ def run_page_sync(stream: DataFrame, root: str, checkpoint: str, available_now:
     return query
 
 
-def read_page_store_log(spark: SparkSession, root: str) -> DataFrame:
-    """The current pages held by a synced store: latest usable version per page."""
-    log = spark.read.parquet(os.path.join(root, "log")).drop("batch_id", "attempt")
-    # Versions are chosen from the small columns, so only the HTML of current pages is moved.
-    facts = collapse_copies(log.drop("html"), ["fetch_id"])
-    latest = F.when(F.col("usable"), F.struct("fetched_at", "fetch_id"))
-    best = facts.groupBy(*PAGE_KEY).agg(F.max_by("fetch_id", latest).alias("fetch_id"), F.count("*").alias("n_fetches"))
-    best = best.where("fetch_id is not null").select("fetch_id", "n_fetches")
-    rows = collapse_copies(log.join(best, "fetch_id"), ["fetch_id"])
-    return rows.select(*PAGE_KEY, "fetch_id", "fetched_at", absolute_url("url").alias("url"), "html", "n_fetches")
-
-
 def page_store_incremental_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a page store current from the fetch table read as a stream; returns the store."""
     from grimoire.session import new_run_dir
 
     root = root or new_run_dir(spark, "page-sync")
     run_page_sync(fetch_stream(spark, data_dir), root, os.path.join(root, "_checkpoint"))
-    return read_page_store_log(spark, root)
+    return page_log.read_pages_of(spark, root)
+
+
+def page_store_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Sync the page store, fold its log into one snapshot per chronicle and kind, and return the compacted store."""
+    from grimoire.session import new_run_dir
+
+    root = root or new_run_dir(spark, "page-compaction")
+    run_page_sync(fetch_stream(spark, data_dir), root, os.path.join(root, "_checkpoint"))
+    page_log.compact(spark, root)
+    return page_log.read_pages_of(spark, root)
 
 
 def run_npc_drops_sync(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -95,12 +87,12 @@ def run_npc_drops_sync(stream: DataFrame, root: str, checkpoint: str, available_
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         npc = batch.where(F.col("kind") == "npc")
         facts = _facts(npc).drop("html")
-        _write_batch(facts, os.path.join(root, "fetches"), batch_id)
+        write_batch(facts, os.path.join(root, "fetches"), batch_id)
         usable = collapse_copies(npc.where(status_label("html") == "ok"), ["fetch_id"])
         docs = read_pages(usable, "npc").withColumn("url", absolute_url("url"))
         docs = docs.withColumn("npc_id", npc_id_of("url"))
         rows = drops_rows(docs.select("fetch_id", "chronicle", "page_key", "npc_id", "doc").withColumnRenamed("fetch_id", "_fid"))
-        _write_batch(rows, os.path.join(root, "drops"), batch_id)
+        write_batch(rows, os.path.join(root, "drops"), batch_id)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from grimoire.plans import store
-from grimoire.streaming import incremental
+from grimoire.streaming import incremental, page_log
 
 TABLES = ["wiki_pages", "search_settings"]
 
@@ -79,7 +79,7 @@ def test_stream_sync_survives_restart(spark, sf_odd, tmp_path):
         incremental.run_page_sync(incremental.fetch_stream(spark, src), root, ckpt)
     # A replayed run with no new input changes nothing.
     incremental.run_page_sync(incremental.fetch_stream(spark, src), root, ckpt)
-    got = incremental.read_page_store_log(spark, root).collect()
+    got = page_log.read_pages_of(spark, root).collect()
     assert rows_of(got) == rows_of(store.current_pages(spark, sf_odd).collect())
 
 
