@@ -3,10 +3,11 @@ merge, export clean-up steps, and stored class-tree XML."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import utrim
+from grimoire.operators.ordering import summed_before
 from grimoire.sources.crawl_files import matching, read_class_tree_xml, read_delimited
 from grimoire.sources.tables import crawl_files
 from grimoire.sources.writers import minimal_quote
@@ -92,14 +93,13 @@ def npc_list_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_list_slice(spark: SparkSession, data_dir: str, offset: int = 0, limit: int | None = None) -> DataFrame:
     """A positional slice of the quest work list: skip offset rows, keep at most limit.
 
-    Positions come from per-file record counts (one small row per file) plus the
-    record number within the file, so no global sort funnels the list into one task.
+    Positions come from per-file record counts, summed up slice by slice, plus the record
+    number within the file, so no task holds the whole list or a row for every file.
     """
     rows = quest_list_rows(spark, data_dir)
     per_file = rows.groupBy("path").agg(F.max("line_no").alias("n"))
-    w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_file.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    pos = rows.join(starts.select("path", "start"), "path").withColumn("pos", F.col("start") + F.col("line_no"))
+    starts = summed_before(per_file, "n", "path")
+    pos = rows.join(starts.select("path", "before"), "path").withColumn("pos", F.col("before") + F.col("line_no"))
     keep = F.col("pos") > offset
     if limit is not None:
         keep = keep & (F.col("pos") <= offset + limit)

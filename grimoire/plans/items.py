@@ -101,13 +101,13 @@ def stats_rows(docs: DataFrame) -> DataFrame:
         utrim("s.label").alias("raw_label"), squash("s.value").alias("value"),
     )
     entries = stat_entry_array(F.col("raw_label"), F.col("value"))
-    out = rows.select(*PAGE, "item_id", "ord", "raw_label", F.explode(entries).alias("e"))
-    return out.select(*PAGE, "item_id", "ord", "raw_label", "e.key", "e.num", "e.text")
+    out = rows.select(*PAGE, "item_id", "ord", "raw_label", F.posexplode(entries).alias("part", "e"))
+    return out.select(*PAGE, "item_id", "ord", "raw_label", "e.key", "e.num", "e.text", "part")
 
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item stats as typed key/value rows; shots, shield defence and type are split in two."""
-    return stats_rows(item_docs(spark, data_dir))
+    return stats_rows(item_docs(spark, data_dir)).drop("part")
 
 
 def effects_rows(docs: DataFrame) -> DataFrame:

@@ -36,15 +36,15 @@ def stats_rows(docs: DataFrame) -> DataFrame:
     num = strict_number("value")
     base = x.select(
         *PAGE, "npc_id", "ord", "key", "raw_label", num.alias("num"),
-        F.when(num.isNull(), F.col("value")).alias("text"),
+        F.when(num.isNull(), F.col("value")).alias("text"), F.lit(0).alias("part"),
     )
     words = F.regexp_extract_all(F.col("value"), F.lit(r"([A-Za-z]+)\s+(-?\d+(?:\.\d+)?)"), 1)
     nums = F.regexp_extract_all(F.col("value"), F.lit(r"([A-Za-z]+)\s+(-?\d+(?:\.\d+)?)"), 2)
     defence = x.where(F.col("key") == "defence_attribute").select(
-        *PAGE, "npc_id", "ord", "raw_label", F.explode(F.arrays_zip(words.alias("w"), nums.alias("n"))).alias("z")
+        *PAGE, "npc_id", "ord", "raw_label", F.posexplode(F.arrays_zip(words.alias("w"), nums.alias("n"))).alias("part", "z")
     ).select(
         *PAGE, "npc_id", "ord", F.concat(F.lit("def_"), F.lower("z.w")).alias("key"), "raw_label",
-        F.col("z.n").try_cast("double").alias("num"), F.lit(None).cast("string").alias("text"),
+        F.col("z.n").try_cast("double").alias("num"), F.lit(None).cast("string").alias("text"), (F.col("part") + 1).alias("part"),
     )
     return base.unionByName(defence)
 

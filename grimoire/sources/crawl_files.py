@@ -127,6 +127,45 @@ def broken_xml_files(files: DataFrame) -> DataFrame:
     return files.select("path", fault("content").alias("error")).where("error is not null")
 
 
+def file_outcomes(files: DataFrame) -> DataFrame:
+    """Adds outcome and n_bad to stored files, however long, deeply nested or broken they are.
+
+    XML files are malformed or ok. Delimited files (comma-separated if named .csv, else tab-separated) are empty without a record
+    after the header, have bad_records when some have more or fewer fields than the header, or are ok. Empty lines are no records.
+    """
+    ship_package(files.sparkSession)
+
+    def xml_fault(text: str) -> bool:
+        from xml.parsers import expat
+
+        try:
+            expat.ParserCreate("utf-8").Parse(text.encode("utf-8"), True)  # keeps no tree
+        except expat.ExpatError:
+            return True
+        return False
+
+    @F.pandas_udf("outcome string, n_bad bigint")
+    def outcome(paths: pd.Series, contents: pd.Series) -> pd.DataFrame:
+        import csv
+        import io
+
+        csv.field_size_limit(2**31 - 1)
+        out = []
+        for path, text in zip(paths, contents):
+            if path.endswith(".xml"):
+                out.append(("malformed" if xml_fault(text) else "ok", 0))
+                continue
+            sizes = (len(r) for r in csv.reader(io.StringIO(text, newline=""), delimiter="," if path.endswith(".csv") else "\t") if r)
+            header, records, bad = next(sizes, 0), 0, 0
+            for size in sizes:
+                records += 1
+                bad += size != header
+            out.append(("empty" if not records else "bad_records" if bad else "ok", bad))
+        return pd.DataFrame(out, columns=["outcome", "n_bad"])
+
+    return files.withColumn("_outcome", outcome("path", "content")).select(*files.columns, "_outcome.*")
+
+
 def read_class_tree_xml(files: DataFrame) -> DataFrame:
     """Races, subtypes and classes of stored class-tree XML files, at every depth, in document order."""
     ship_package(files.sparkSession)
