@@ -1,20 +1,23 @@
 """File exports of the catalogue tables, each in the dialect its consumers read.
 
-Every function builds its table, writes it under ``out`` (a folder of part files and one header, see
-``grimoire.sources.writers``) and returns the path. The target must not exist yet; nothing is replaced. Nested columns become JSON text, missing values become the export token where
-the format asks for one.
+The ``write_`` functions take a table, write it under ``out`` (a folder of part files and one header, see
+``grimoire.sources.writers``) and return the path. The target must not exist yet; nothing is replaced. Nested columns become JSON
+text, missing values become the export token where the format asks for one.
+
+The jobs below them build a table, write its file, to a new folder unless one is given, and return the table's rows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from grimoire.plans import classes, crawl, items, lists, npcs, quests, recipes, skills
-from grimoire.session import new_run_dir
+from grimoire.session import new_run_dir, path_exists
 from grimoire.sources.writers import (
     flatten_nested, read_tsv, to_json_text, write_csv, write_tsv, write_tsv_escaped, write_tsv_plain,
 )
@@ -34,24 +37,24 @@ def _path(out: str, name: str) -> str:
     return os.path.join(out, name)
 
 
-def export_item_list(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_item_list(rows: DataFrame, out: str) -> str:
     """Item work list as UTF-8 TSV with a header, minimal quoting."""
     p = _path(out, "items_list.tsv")
-    write_tsv(lists.item_list_export(spark, data_dir), p)
+    write_tsv(rows, p)
     return p
 
 
-def export_npc_list(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_npc_list(rows: DataFrame, out: str) -> str:
     """NPC work list (name, level, url) as comma-separated text with a header."""
     p = _path(out, "npc_list.csv")
-    write_csv(lists.npc_list_export(spark, data_dir).select("name", "level", "url"), p)
+    write_csv(rows.select("name", "level", "url"), p)
     return p
 
 
-def export_quest_list(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_quest_list(rows: DataFrame, out: str) -> str:
     """Quest work list as TSV with no quoting (values are sanitized first)."""
     p = _path(out, "quests_list.tsv")
-    q = lists.quest_list_export(spark, data_dir).select(
+    q = rows.select(
         F.col("id").alias("ID"), F.col("name").alias("Name"), F.col("level_min").alias("LevelMin"),
         F.col("level_max").alias("LevelMax"), F.col("link").alias("Link"),
     )
@@ -59,22 +62,22 @@ def export_quest_list(spark: SparkSession, data_dir: str, out: str) -> str:
     return p
 
 
-def export_recipe_list(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_recipe_list(rows: DataFrame, out: str) -> str:
     """Recipe work list as backslash-escaped TSV."""
     p = _path(out, "recipes_list.tsv")
-    write_tsv_escaped(lists.recipe_list_export(spark, data_dir), p)
+    write_tsv_escaped(rows, p)
     return p
 
 
-def export_skill_list(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_skill_list(rows: DataFrame, out: str) -> str:
     p = _path(out, "skills_list.tsv")
-    write_tsv(lists.skill_list_export(spark, data_dir), p)
+    write_tsv(rows, p)
     return p
 
 
-def export_race_list(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_race_list(rows: DataFrame, out: str) -> str:
     p = _path(out, "races.tsv")
-    write_tsv(lists.race_list_export(spark, data_dir), p)
+    write_tsv(rows, p)
     return p
 
 
@@ -126,25 +129,17 @@ def item_detail_fields(details: DataFrame) -> DataFrame:
     return missing_as(flat, "Null")
 
 
-def export_item_details(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_item_details(rows: DataFrame, out: str) -> str:
     """Item details as TSV with minimal quoting, in the fields of ``item_detail_fields``."""
     p = _path(out, "items_details.tsv")
-    write_tsv(item_detail_fields(items.item_details_export(spark, data_dir)), p)
+    write_tsv(item_detail_fields(rows), p)
     return p
 
 
-def item_details_tsv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Writes the item detail file, to a new folder unless one is given, and reads it back."""
-    path = export_item_details(spark, data_dir, out or new_run_dir(spark, "item-details"))
-    return read_tsv(spark, path, ITEM_DETAIL_COLUMNS)
-
-
-def export_npc_details(spark: SparkSession, data_dir: str, out: str, chronicle: str = "lu4") -> str:
+def write_npc_details(rows: DataFrame, out: str) -> str:
     """NPC details as unquoted TSV: text sanitized, nested columns as JSON ('[]' or '{}' when empty)."""
-    d = npcs.npc_details_export(spark, data_dir, chronicle)
-    flat = sanitized(_json_columns(d, empty_array="[]", empty_map="{}"))
-    p = _path(out, f"npc_details_{chronicle}.tsv")
-    write_tsv_plain(flat, p)
+    p = _path(out, "npc_details.tsv")
+    write_tsv_plain(sanitized(_json_columns(rows, empty_array="[]", empty_map="{}")), p)
     return p
 
 
@@ -160,41 +155,44 @@ def _json_columns(df: DataFrame, empty_array: str, empty_map: str) -> DataFrame:
     return df.select(*cols)
 
 
-def export_quest_details(spark: SparkSession, data_dir: str, out: str, chronicle: str = "lu4") -> str:
+def write_quest_details(rows: DataFrame, out: str) -> str:
     """Quest details as backslash-escaped TSV, nested columns as JSON ('[]' when empty)."""
-    d = quests.quest_details_export(spark, data_dir, chronicle)
-    p = _path(out, f"quests_details_{chronicle}.tsv")
-    write_tsv_escaped(_json_columns(d, "[]", "{}"), p)
+    p = _path(out, "quests_details.tsv")
+    write_tsv_escaped(_json_columns(rows, "[]", "{}"), p)
     return p
 
 
-def export_recipe_details(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_recipe_details(rows: DataFrame, out: str) -> str:
     """Recipe details as backslash-escaped TSV, nested columns as JSON ('[]' or '{}' when empty)."""
-    d = recipes.recipe_details_export(spark, data_dir)
     p = _path(out, "recipes_details.tsv")
-    write_tsv_escaped(_json_columns(d, "[]", "{}"), p)
+    write_tsv_escaped(_json_columns(rows, "[]", "{}"), p)
     return p
 
 
-def export_skill_details(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_skill_details(rows: DataFrame, out: str) -> str:
     """Skill details, one row per skill level, as TSV with minimal quoting."""
     p = _path(out, "skills_details.tsv")
-    write_tsv(flatten_nested(skills.skill_details_export(spark, data_dir)), p)
+    write_tsv(flatten_nested(rows), p)
     return p
 
 
-def export_class_profiles(spark: SparkSession, data_dir: str, out: str) -> str:
+def write_class_profiles(rows: DataFrame, out: str) -> str:
     p = _path(out, "races_details.tsv")
-    write_tsv(classes.class_profiles_export(spark, data_dir), p)
+    write_tsv(rows, p)
     return p
 
 
-def export_item_merge(spark: SparkSession, data_dir: str, out: str) -> str:
-    """Merged item shards as one minimally quoted TSV (header line first)."""
-    lines = crawl.delimited_export_lines(spark, data_dir)
+def write_item_merge(rows: DataFrame, out: str) -> str:
+    """Merged item shards as TSV with minimal quoting."""
     p = _path(out, "items_details_merged.tsv")
-    ordered = lines.orderBy(F.col("is_header").desc(), "path", "line_no").select(F.col("line").alias("value"))
-    ordered.write.text(p)
+    write_tsv(flatten_nested(rows), p)
+    return p
+
+
+def write_item_lines(rows: DataFrame, out: str) -> str:
+    """Ready lines of the merged item file, the header first."""
+    p = _path(out, "items_details_lines.tsv")
+    rows.orderBy(F.col("is_header").desc(), "path", "line_no").select(F.col("line").alias("value")).write.text(p)
     return p
 
 
@@ -227,17 +225,31 @@ def class_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_class_documents(docs: DataFrame, out: str) -> str:
-    """One XML file per class, in folders by chronicle, class key and place in the tree, as names repeat."""
+    """One XML file per class, in folders by chronicle, class key and place in the tree, as names repeat.
+
+    Written again, a document that is there already with the same content is left out, and a changed one gets a newer file.
+    """
     p = _path(out, "classes")
-    content = F.struct(*[F.col(c).alias(f"_{c}") for c in CLASS_PLACE], "summary", "skills")
+    content = F.struct(*[F.col(c).alias(f"_{c}") for c in CLASS_PLACE], *[c for c in ("summary", "skills") if c in docs.columns])
     files = docs.select("chronicle", "class_key", "node_id", F.to_xml(content, XML).alias("value"))
-    files.write.partitionBy("chronicle", "class_key", "node_id").text(p)
+    if path_exists(docs.sparkSession, p):
+        there = _class_files(docs.sparkSession, p)
+        same = [files[c].eqNullSafe(there[c]) for c in ("chronicle", "class_key", "node_id")] + [F.btrim(files["value"], F.lit("\n")) == F.btrim(there["value"], F.lit("\n"))]
+        files = files.join(there, same, "left_anti")
+    files.write.mode("append").partitionBy("chronicle", "class_key", "node_id").text(p)
     return p
 
 
+def _class_files(spark: SparkSession, path: str) -> DataFrame:
+    """The newest file of each class."""
+    files = spark.read.schema("value string, chronicle string, class_key string, node_id string").text(path, wholetext=True)
+    written = F.struct("_metadata.file_modification_time", "_metadata.file_name")
+    return files.groupBy("chronicle", "class_key", "node_id").agg(F.max_by("value", written).alias("value"))
+
+
 def read_class_documents(spark: SparkSession, path: str) -> DataFrame:
     """The files of ``write_class_documents``, one row each."""
-    files = spark.read.schema("value string, chronicle string, class_key string, node_id string").text(path, wholetext=True)
+    files = _class_files(spark, path)
     number = {"id", "level", "skill_level"}
 
     def entries(fields: list[str]) -> str:
@@ -264,3 +276,93 @@ def write_class_tree_xml(spark: SparkSession, data_dir: str, out: str, with_skil
     lines.repartition("chronicle").sortWithinPartitions("chronicle", "line_no").select("chronicle", F.col("line").alias("value")) \
         .write.partitionBy("chronicle").text(p)
     return p
+
+
+def published(table: DataFrame, write: Callable[[DataFrame, str], str], out: str | None) -> DataFrame:
+    """Writes the file of a table and returns its rows. Both come from a stored copy, so the table is computed once."""
+    stored = new_run_dir(table.sparkSession, "export")
+    table.write.parquet(f"{stored}/rows")
+    rows = table.sparkSession.read.schema(table.schema).parquet(f"{stored}/rows")
+    write(rows, out or stored)
+    return rows
+
+
+def item_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The item work list, also written as a tab-separated file."""
+    return published(lists.item_list_export(spark, data_dir), write_item_list, out)
+
+
+def npc_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The NPC work list, also written as comma-separated text."""
+    return published(lists.npc_list_export(spark, data_dir), write_npc_list, out)
+
+
+def quest_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The quest work list, also written as an unquoted tab-separated file."""
+    return published(lists.quest_list_export(spark, data_dir), write_quest_list, out)
+
+
+def recipe_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The recipe work list, also written as a tab-separated file with backslash escapes."""
+    return published(lists.recipe_list_export(spark, data_dir), write_recipe_list, out)
+
+
+def skill_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The skill work list, also written as a tab-separated file."""
+    return published(lists.skill_list_export(spark, data_dir), write_skill_list, out)
+
+
+def race_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Races with their subtypes, also written as a tab-separated file."""
+    return published(lists.race_list_export(spark, data_dir), write_race_list, out)
+
+
+def item_details(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One detail row per item, also written in the fields of ``item_detail_fields``."""
+    return published(items.item_details_export(spark, data_dir), write_item_details, out)
+
+
+def item_details_tsv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The item detail file, read back."""
+    path = write_item_details(items.item_details_export(spark, data_dir), out or new_run_dir(spark, "item-details"))
+    return read_tsv(spark, path, ITEM_DETAIL_COLUMNS)
+
+
+def npc_details(spark: SparkSession, data_dir: str, chronicle: str = "lu4", out: str | None = None) -> DataFrame:
+    """One detail row per NPC, also written as an unquoted tab-separated file."""
+    return published(npcs.npc_details_export(spark, data_dir, chronicle), write_npc_details, out)
+
+
+def quest_details(spark: SparkSession, data_dir: str, chronicle: str = "lu4", out: str | None = None) -> DataFrame:
+    """One detail row per quest, also written as a tab-separated file with backslash escapes."""
+    return published(quests.quest_details_export(spark, data_dir, chronicle), write_quest_details, out)
+
+
+def recipe_details(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One detail row per recipe, also written as a tab-separated file with backslash escapes."""
+    return published(recipes.recipe_details_export(spark, data_dir), write_recipe_details, out)
+
+
+def skill_details(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One detail row per skill level, also written as a tab-separated file."""
+    return published(skills.skill_details_export(spark, data_dir), write_skill_details, out)
+
+
+def class_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One profile row per class page, also written as a tab-separated file."""
+    return published(classes.class_profiles_export(spark, data_dir), write_class_profiles, out)
+
+
+def item_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The merged item shards of earlier runs, also written as a tab-separated file."""
+    return published(crawl.item_checkpoint_merge(spark, data_dir), write_item_merge, out)
+
+
+def item_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The merged item shards as ready lines, also written as they are."""
+    return published(crawl.delimited_export_lines(spark, data_dir), write_item_lines, out)
+
+
+def flat_class_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The place of every class in the tree, also written as one XML file per class."""
+    return published(classes.class_documents_split(spark, data_dir), write_class_documents, out)

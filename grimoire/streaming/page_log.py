@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from grimoire.functions.text import absolute_url
 from grimoire.operators.pages import PAGE_KEY, collapse_copies
+from grimoire.session import path_exists
 from grimoire.sources.tables import tune_for_wide_rows
 
 PAGE_SCHEMA = "chronicle string, kind string, page_key string, fetch_id bigint, fetched_at timestamp, url string, html string, n_fetches bigint"
@@ -43,15 +44,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.parquet(os.path.join(folder, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}"))
 
 
-def _exists(spark: SparkSession, pattern: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
-
-
 def last_commit(spark: SparkSession, root: str) -> Row | None:
     """The latest compaction of the store, None if there was none."""
     folder = os.path.join(root, "commits")
-    if not _exists(spark, f"{folder}/*.parquet"):
+    if not path_exists(spark, f"{folder}/*.parquet"):
         return None
     return spark.read.schema(COMMIT_SCHEMA).parquet(folder).orderBy(F.desc("generation"), "snapshot").first()
 
@@ -72,7 +68,7 @@ def log_after(spark: SparkSession, root: str, commit: Row | None) -> DataFrame:
 def finished_batches(spark: SparkSession, root: str) -> dict[str, int]:
     """The last batch of each stream that is in the log as a whole. Only a stream's newest batch can be unfinished."""
     last = _entries(spark, root).groupBy("stream").agg(F.max("batch_id").alias("batch")).collect()
-    whole = lambda r: _exists(spark, os.path.join(root, "log", f"stream={r.stream}", f"batch_id={r.batch}", "attempt=*", "_SUCCESS"))
+    whole = lambda r: path_exists(spark, os.path.join(root, "log", f"stream={r.stream}", f"batch_id={r.batch}", "attempt=*", "_SUCCESS"))
     return {r.stream: r.batch if whole(r) else r.batch - 1 for r in last}
 
 

@@ -7,8 +7,12 @@ import glob
 import io
 import json
 import os
+import re
 
-from grimoire.plans import classes, exports, items, lists, quests, recipes
+import pytest
+from pyspark.sql import functions as F
+
+from grimoire.plans import classes, crawl, exports, items, lists, npcs, quests, recipes, skills
 from grimoire.sources import writers
 
 
@@ -19,7 +23,7 @@ def read_parts(folder: str) -> str:
 
 
 def test_quoted_tsv_round_trip(spark, sf_small, tmp_path):
-    path = exports.export_skill_list(spark, sf_small, str(tmp_path))
+    path = exports.write_skill_list(lists.skill_list_export(spark, sf_small), str(tmp_path))
     want = lists.skill_list_export(spark, sf_small).collect()
     back = writers.read_tsv(spark, path, lists.skill_list_export(spark, sf_small).schema)
     assert back.count() == len(want)
@@ -27,7 +31,7 @@ def test_quoted_tsv_round_trip(spark, sf_small, tmp_path):
 
 
 def test_csv_npc_list(spark, sf_small, tmp_path):
-    text = read_parts(exports.export_npc_list(spark, sf_small, str(tmp_path)))
+    text = read_parts(exports.write_npc_list(lists.npc_list_export(spark, sf_small), str(tmp_path)))
     head, *rows = csv.reader(io.StringIO(text))
     assert head == ["name", "level", "url"]
     want = lists.npc_list_export(spark, sf_small).collect()
@@ -35,11 +39,11 @@ def test_csv_npc_list(spark, sf_small, tmp_path):
 
 
 def test_escaped_and_plain_tsv_keep_one_line_per_row(spark, sf_small, tmp_path):
-    for make, job in ((exports.export_recipe_details, recipes.recipe_details_export),
-                      (exports.export_quest_details, quests.quest_details_export)):
-        text = read_parts(make(spark, sf_small, str(tmp_path)))
-        lines = text.splitlines()
+    for write, job in ((exports.write_recipe_details, recipes.recipe_details_export),
+                       (exports.write_quest_details, quests.quest_details_export)):
         df = job(spark, sf_small)
+        text = read_parts(write(df, str(tmp_path)))
+        lines = text.splitlines()
         assert lines[0].split("\t") == df.columns
         assert len(lines) == df.count() + 1
         assert all(len(line.split("\t")) == len(df.columns) for line in lines)
@@ -100,3 +104,68 @@ def test_item_detail_file_reads_back(spark, data_root, tmp_path):
     got = exports.item_details_tsv(spark, folder, str(tmp_path))
     assert got.dtypes == want.dtypes and got.count() > 0
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+TABLES = [
+    (exports.item_list, lists.item_list_export, "items_list.tsv", "quoted"),
+    (exports.npc_list, lists.npc_list_export, "npc_list.csv", "comma"),
+    (exports.quest_list, lists.quest_list_export, "quests_list.tsv", "plain"),
+    (exports.recipe_list, lists.recipe_list_export, "recipes_list.tsv", "escaped"),
+    (exports.skill_list, lists.skill_list_export, "skills_list.tsv", "quoted"),
+    (exports.race_list, lists.race_list_export, "races.tsv", "quoted"),
+    (exports.item_details, items.item_details_export, "items_details.tsv", "quoted"),
+    (exports.npc_details, npcs.npc_details_export, "npc_details.tsv", "plain"),
+    (exports.quest_details, quests.quest_details_export, "quests_details.tsv", "escaped"),
+    (exports.recipe_details, recipes.recipe_details_export, "recipes_details.tsv", "escaped"),
+    (exports.skill_details, skills.skill_details_export, "skills_details.tsv", "quoted"),
+    (exports.class_profiles, classes.class_profiles_export, "races_details.tsv", "quoted"),
+    (exports.item_merge, crawl.item_checkpoint_merge, "items_details_merged.tsv", "quoted"),
+    (exports.item_lines, crawl.delimited_export_lines, "items_details_lines.tsv", "quoted"),
+]
+RENAMED = {"quests_list.tsv": {"ID": "id", "Name": "name", "LevelMin": "level_min", "LevelMax": "level_max", "Link": "link"}}
+ESCAPES = {"\\t": "\t", "\\n": "\n", "\\r": "\r", "\\\\": "\\"}
+
+
+@pytest.mark.parametrize("publish,job,name,dialect", TABLES, ids=[t[2] for t in TABLES])
+def test_every_export_writes_its_rows(spark, sf_odd, tmp_path, publish, job, name, dialect):
+    """Text and whole numbers of the file, field by field, against the rows of the table."""
+    got = publish(spark, sf_odd, out=str(tmp_path))
+    want = job(spark, sf_odd)
+    assert got.dtypes == want.dtypes and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    text = read_parts(f"{tmp_path}/{name}")
+    if dialect in ("quoted", "comma"):
+        head, *body = csv.reader(io.StringIO(text, newline=""), delimiter="," if dialect == "comma" else "\t")
+    else:
+        head, *body = [line.split("\t") for line in text.split("\n")[:-1]]
+    if dialect == "escaped":
+        body = [[re.sub(r"\\[tnr\\]", lambda m: ESCAPES[m[0]], v) for v in row] for row in body]
+    if name == "items_details_lines.tsv":
+        rows = csv.reader(io.StringIO("\n".join(r.line for r in want.collect() if not r.is_header), newline=""), delimiter="\t")
+        assert sorted(body) == sorted(rows) and body
+        return
+    flat = exports.item_detail_fields(want) if name == "items_details.tsv" else want
+    columns = [RENAMED.get(name, {}).get(c, c) for c in head]
+    simple = [(k, c) for k, c in enumerate(columns) if dict(flat.dtypes)[c] in ("string", "bigint", "int")]
+    plain = lambda v: "" if v is None else re.sub("\t", " ", v.strip()) if dialect == "plain" and isinstance(v, str) else str(v)
+    assert sorted([row[k] for k, _ in simple] for row in body) == sorted([plain(r[c]) for _, c in simple] for r in flat.collect())
+    assert all(len(row) == len(head) for row in body)
+
+
+def test_class_documents_written_again_are_not_doubled(spark, sf_small, tmp_path):
+    files = lambda: sorted(glob.glob(f"{tmp_path}/classes/chronicle=*/class_key=*/node_id=*/part-*"))
+    first = exports.class_document_files(spark, sf_small, str(tmp_path)).collect()
+    written = files()
+    assert sorted(map(str, exports.class_document_files(spark, sf_small, str(tmp_path)).collect())) == sorted(map(str, first))
+    assert files() == written and len(written) == len(first)
+    docs = exports.class_documents(spark, sf_small)
+    changed = docs.limit(1).withColumn("race", F.lit("changed"))
+    exports.write_class_documents(changed, str(tmp_path))
+    back = exports.read_class_documents(spark, f"{tmp_path}/classes")
+    assert len(files()) == len(written) + 1 and back.count() == len(first) and back.where("race = 'changed'").count() == 1
+
+
+def test_flat_class_documents(spark, sf_small, tmp_path):
+    rows = exports.flat_class_documents(spark, sf_small, str(tmp_path)).collect()
+    texts = [open(f, encoding="utf-8").read() for f in glob.glob(f"{tmp_path}/classes/chronicle=*/class_key=*/node_id=*/part-*")]
+    assert len(texts) == len(rows) > 0
+    assert sorted(re.search(r' child_of="([^"]*)"', t)[1] for t in texts) == sorted(r.child_of for r in rows)
