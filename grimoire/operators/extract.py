@@ -14,6 +14,8 @@ The HTML is never shuffled after step 3 and never reaches the driver.
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from grimoire.functions.text import absolute_url
 from grimoire.operators.pages import collapse_copies, current_fetch_rows, current_versions
+from grimoire.session import path_exists
 from grimoire.sources.tables import wiki_pages
 
 CARD = (
@@ -165,17 +168,28 @@ def page_errors(pages: DataFrame) -> DataFrame:
     return rows.select("fetch_id", "chronicle", "kind", "page_key", "url", "error")
 
 
-def current_docs(spark: SparkSession, data_dir: str, kinds: list[str] | str, family: str) -> DataFrame:
-    """Current pages of the given kinds, read by the family reader, one row per page.
+def parsed_path(data_dir: str, family: str) -> str:
+    return os.path.join(data_dir, f"parsed_{family}.parquet")
+
+
+def parse_once(spark: SparkSession, data_dir: str, families: list[str]) -> None:
+    """Parses the current pages of a folder and keeps them there, so that all extraction jobs on it share one parse per page and reader.
+
+    For folders whose fetch table doesn't change any more.
+    """
+    for family in families:
+        current_docs(spark, data_dir, None if family == "generic" else family, family).write.parquet(parsed_path(data_dir, family))
+
+
+def current_docs(spark: SparkSession, data_dir: str, kinds: list[str] | str | None, family: str) -> DataFrame:
+    """Current pages of the given kinds (None: of all), read by the family reader, one row per page.
 
     url is absolute. Columns: fetch_id, chronicle, kind, page_key, url, fetched_at, doc.
     """
-    if isinstance(kinds, str):
-        kinds = [kinds]
-    fetches = wiki_pages(spark, data_dir).where(F.col("kind").isin(kinds))
-    rows = current_fetch_rows(fetches, current_versions(fetches))
-    docs = collapse_copies(read_pages(rows, family), ["fetch_id"])
-    return docs.withColumn("url", absolute_url("url"))
+    wanted = F.lit(True) if kinds is None else F.col("kind").isin([kinds] if isinstance(kinds, str) else kinds)
+    if path_exists(spark, parsed_path(data_dir, family)):
+        return spark.read.parquet(parsed_path(data_dir, family)).where(wanted)
+    return current_docs_from(wiki_pages(spark, data_dir).where(wanted), family)
 
 
 def current_docs_from(pages: DataFrame, family: str) -> DataFrame:
@@ -196,7 +210,6 @@ def ship_package(spark: SparkSession) -> None:
     the standard way (``spark-submit --py-files`` or ``spark.submit.pyFiles``), so no
     machine-local file is involved.
     """
-    import os
     import tempfile
     import zipfile
 

@@ -20,11 +20,7 @@ PROPERTY_KINDS = ["item", "recipe", "quest", "skill_level", "class"]
 
 def page_links_raw(spark: SparkSession, data_dir: str, kinds: list[str] | None = None) -> DataFrame:
     """One row per card of every current page, with its raw fields and 1-based ord."""
-    if kinds is None:
-        docs = current_docs_all(spark, data_dir, "generic")
-    else:
-        docs = current_docs(spark, data_dir, kinds, "generic")
-    exploded = docs.select(
+    exploded = current_docs(spark, data_dir, kinds, "generic").select(
         "chronicle", "kind", "page_key", "url", F.posexplode("doc.cards").alias("pos", "c")
     )
     return exploded.select(
@@ -33,12 +29,6 @@ def page_links_raw(spark: SparkSession, data_dir: str, kinds: list[str] | None =
     )
 
 
-def current_docs_all(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    from grimoire.operators.extract import current_docs_from
-
-    return current_docs_from(wiki_pages(spark, data_dir), family)
-
-
 def page_links(spark: SparkSession, data_dir: str, kinds: list[str] | None = None) -> DataFrame:
     """Every card link widget on current pages, with absolute url, entity kind and id, name, grade, annotation and icon."""
     raw = page_links_raw(spark, data_dir, kinds)
