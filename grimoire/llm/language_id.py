@@ -11,7 +11,6 @@ to the larger sum of margins, then to the first name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -37,7 +36,6 @@ FAMILIES = {
     "turkic": "az kk tr uz",
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-_LETTER = re.compile(r"[^\W\d_]")
 _SPACE_BYTES = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
@@ -140,7 +138,7 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
             for at in range(0, len(texts), 256):
                 block = texts.iloc[at : at + 256]
                 langs, score = shared.value.predict(np.stack([letter_triples(t) for t in block]))
-                none = np.array([not (t and _LETTER.search(t)) for t in block])
+                none = np.array([not (t and any(map(str.isalpha, t))) for t in block])
                 parts.append(pd.DataFrame({"lang": np.where(none, UNKNOWN, langs), "score": np.where(none, 0.0, score)}))
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang": [], "score": []})
 
