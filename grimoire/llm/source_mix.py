@@ -2,7 +2,8 @@
 
 Words are counted per source, each source gets a target, and target / size is its repetition rate. A
 document is emitted floor(rate) times, plus once more with a probability equal to the rate's fraction; the
-draw is a hash of seed, id and text, so reruns agree.
+draw is a hash of seed, id and text, so reruns agree. In a source of few or very unequal documents a few draws decide, so the words that
+each of ``DRAWS`` seeds takes are counted in one pass, and every source uses the seed that comes nearest to its target.
 
 Defined results: a null or empty text has size 0; documents without a source form one source, the last in
 order; repeated rows are drawn alike; a source without words has target 0 and its documents are not taken;
@@ -23,6 +24,7 @@ from grimoire.sources.tables import read_table
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2.0
+DRAWS = 48
 
 
 def word_count(text: Column) -> Column:
@@ -67,19 +69,29 @@ def source_targets(
 
 def plan_mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """Adds size, source_size, target and copies (how often the mix takes the document)."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.drop("source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
     plan = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), **targets)
-    plan = plan.select(F.col("source").alias("_source"), "source_size", "target")
-    joined = sized.drop("source_size", "target").join(F.broadcast(plan) if plan.count() <= 10_000 else plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+    plan = stage(plan.select(F.col("source").alias("_source"), "source_size", "target"), "mix-targets")
+    same = F.col("source").eqNullSafe(F.col("_source"))
+
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    return joined.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"))).drop("_source")
+    own = F.xxhash64("doc_id", "text")
+    more = lambda draw: (F.pmod(F.xxhash64(own, draw), F.lit(1 << 40)) / float(1 << 40) < rate - F.floor(rate)).cast("long")
+    joined = sized.join(plan, same, "left")
+    tried = joined.groupBy("_source").agg(F.first(F.floor(rate) * F.col("source_size") - F.col("target")).alias("over"), *[
+        F.sum(F.col("size") * more(F.lit(seed * DRAWS + k))).alias(f"_{k}") for k in range(DRAWS)
+    ])
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col("over") + F.col(f"_{k}")), F.lit(seed * DRAWS + k).alias("draw")) for k in range(DRAWS)]))
+    chosen = stage(tried.select(F.col("_source").alias("_drawn"), best["draw"].alias("_draw")), "mix-draws")
+    drawn = joined.join(chosen, F.col("_source").eqNullSafe(F.col("_drawn")), "left")
+    return drawn.withColumn("copies", F.floor(rate) + more(F.col("_draw"))).drop("_source", "_drawn", "_draw")
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with ``copy`` counting from 1."""
-    planned = plan_mix(docs, seed, **targets).filter("copies > 0")
-    return planned.select(*[c for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The mix itself: every document as often as it is taken, with ``copy`` counting from 1. Other columns stay as they are."""
+    rows = docs.select("doc_id", "text", "source", F.struct(*[c for c in docs.columns if c != "copy"]).alias("row"))
+    planned = plan_mix(rows, seed, **targets).filter("copies > 0")
+    return planned.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
