@@ -35,7 +35,7 @@ SEQUENCE = 1024
 END = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECES_PER_GROUP = 500_000  # pieces of one length that a task numbers
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""  # possessive, so nothing is matched twice
 
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
