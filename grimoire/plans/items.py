@@ -435,7 +435,7 @@ def augmentation_groups(doc_augs: Column) -> Column:
     return F.transform(doc_augs, group)
 
 
-def item_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_details_export(spark: SparkSession, data_dir: str, listed_in: str | None = None) -> DataFrame:
     """One detail row per item of the work list, with typed stats and every nested section.
 
     All sections of a page are built in one projection over its parsed widgets with
@@ -444,7 +444,7 @@ def item_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from grimoire.plans.lists import first_per_id, item_list_export
 
-    work = first_per_id(item_list_export(spark, data_dir).where(F.col("id").isNotNull()), "id")
+    work = first_per_id(item_list_export(spark, data_dir, listed_in).where(F.col("id").isNotNull()), "id")
     docs = item_docs(spark, data_dir).where(F.col("item_id").isNotNull())
     latest = F.struct("fetched_at", "fetch_id")
     page = docs.groupBy("item_id").agg(F.max_by(F.struct(*PAGE, "doc"), latest).alias("p")).select("item_id", "p.*")

@@ -67,15 +67,19 @@ def list_pagination_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kept_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def kept_pages(spark: SparkSession, data_dir: str, kind: str, chronicle: str | None = None) -> DataFrame:
+    """Kept list pages of one kind; with a chronicle, only those of that chronicle or of none."""
     # The settings table is one row per search; it is small by nature but its size is
     # not assumed: adaptive execution picks the join strategy from its measured size.
-    return cut_pages(list_docs(spark, data_dir, [kind]), search_settings(spark, data_dir))
+    docs = list_docs(spark, data_dir, [kind])
+    if chronicle is not None:
+        docs = docs.where(F.col("chronicle").isNull() | (F.col("chronicle") == chronicle))
+    return cut_pages(docs, search_settings(spark, data_dir))
 
 
-def item_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_list_export(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
     """The item work list: the first card of each card row of kept item search pages."""
-    kept = kept_pages(spark, data_dir, "item_list")
+    kept = kept_pages(spark, data_dir, "item_list", chronicle)
     x = kept.select("search_id", "page_no", "chronicle", F.posexplode("doc.card_rows").alias("pos", "c"))
     f = cards.fields(F.col("c"))
     return x.select(
@@ -86,9 +90,9 @@ def item_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def npc_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def npc_list_rows(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
     """NPC search rows with their checks, before quarantine."""
-    kept = kept_pages(spark, data_dir, "npc_list")
+    kept = kept_pages(spark, data_dir, "npc_list", chronicle)
     x = kept.select("search_id", "page_no", F.posexplode("doc.vcenter_rows").alias("pos", "r"))
     c = F.col("r.card")
     raw_level = utrim(c["additional"])
@@ -106,9 +110,9 @@ def npc_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def npc_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def npc_list_export(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
     """The NPC work list (name, level, url); rows failing checks go to list_row_rejects."""
-    rows = npc_list_rows(spark, data_dir)
+    rows = npc_list_rows(spark, data_dir, chronicle)
     return rows.where(F.col("reason").isNull()).select("search_id", "page_no", "ord", "name", "level", "url")
 
 
@@ -118,9 +122,9 @@ def list_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).select("search_id", "page_no", "ord", "reason", "raw_level")
 
 
-def quest_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def quest_list_export(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
     """The quest work list: every card of kept quest search pages, with id, name, level range and link."""
-    kept = kept_pages(spark, data_dir, "quest_list")
+    kept = kept_pages(spark, data_dir, "quest_list", chronicle)
     x = kept.select("search_id", "page_no", F.posexplode("doc.all_cards").alias("pos", "c"))
     link = absolute_url(F.col("c.href"))
     rng = utrim("c.additional")
@@ -136,9 +140,9 @@ def quest_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recipe_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_list_export(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
     """The recipe work list: every row of the first table body, with or without a card."""
-    kept = kept_pages(spark, data_dir, "recipe_list")
+    kept = kept_pages(spark, data_dir, "recipe_list", chronicle)
     x = kept.select("search_id", "page_no", F.posexplode("doc.body_rows").alias("pos", "r"))
     f = cards.fields(F.col("r.card"))
     return x.select(
@@ -149,9 +153,9 @@ def recipe_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def skill_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_list_export(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
     """The skill work list: cards of the result table of kept skill search pages."""
-    kept = kept_pages(spark, data_dir, "skill_list")
+    kept = kept_pages(spark, data_dir, "skill_list", chronicle)
     x = kept.select("search_id", "page_no", "chronicle", F.posexplode("doc.vcenter_cards").alias("pos", "c"))
     f = cards.fields(F.col("c"))
     return x.select(

@@ -195,7 +195,7 @@ def drop_lists(rows: Column, source: str) -> Column:
     return F.transform(card_rows, entry)
 
 
-def npc_details_export(spark: SparkSession, data_dir: str, chronicle: str = "lu4") -> DataFrame:
+def npc_details_export(spark: SparkSession, data_dir: str, chronicle: str = "lu4", listed_in: str | None = None) -> DataFrame:
     """One detail row per NPC of the work list, for a chosen chronicle.
 
     The NPC's current page is parsed once and all of its sections are built in one
@@ -203,7 +203,7 @@ def npc_details_export(spark: SparkSession, data_dir: str, chronicle: str = "lu4
     """
     from grimoire.plans.lists import first_per_id, npc_list_export, retarget_npc
 
-    work = npc_list_export(spark, data_dir).withColumn("npc_id", npc_id_of("url"))
+    work = npc_list_export(spark, data_dir, listed_in).withColumn("npc_id", npc_id_of("url"))
     work = first_per_id(work.where(F.col("npc_id").isNotNull()), "npc_id")
     docs = npc_docs(spark, data_dir).where(F.col("npc_id").isNotNull())
     latest = F.struct("fetched_at", "fetch_id")

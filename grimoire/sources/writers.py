@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 
 def to_json_text(c: Column, empty: str | None = None) -> Column:
@@ -60,6 +60,19 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(sep="\t", header=False, multiLine=True, **QUOTED).csv(path)
 
 
+def write_exact_tsv(df: DataFrame, path: str) -> None:
+    """Like ``write_tsv``, but an empty text is written as two quotes, so that it isn't taken for NULL when read back."""
+    df.write.mode("errorifexists").options(sep="\t", header=False, nullValue="", **QUOTED | {"emptyValue": '""'}).csv(path)
+    _header(df, path, "\t")
+
+
+def read_exact_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The text columns written by ``write_exact_tsv``."""
+    schema, empty = StructType([StructField(c, StringType()) for c in columns]), "\0empty"  # the reader would take "" for NULL
+    rows = spark.read.schema(schema).options(sep="\t", header=False, multiLine=True, nullValue="", **QUOTED | {"emptyValue": empty}).csv(path)
+    return rows.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) for c in columns])
+
+
 def write_tsv(df: DataFrame, path: str, null_value: str = "") -> None:
     _csv(df, path, "\t", null_value)
 
