@@ -248,9 +248,11 @@ def class_skill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_texts(docs: DataFrame) -> DataFrame:
-    desc = docs.select(utrim("doc.desc").alias("source"))
-    cells = docs.select(F.explode("doc.summary").alias("s")).select(utrim("s.value").alias("source"))
+def class_texts(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The distinct texts of class pages that are to be translated, with the given columns of their pages."""
+    keep = keep or []
+    desc = docs.select(*keep, utrim("doc.desc").alias("source"))
+    cells = docs.select(*keep, F.explode("doc.summary").alias("s")).select(*keep, utrim("s.value").alias("source"))
     return desc.unionByName(cells).where(F.col("source").isNotNull()).distinct()
 
 

@@ -16,6 +16,7 @@ from grimoire import SITE_ORIGIN
 from grimoire.functions.text import absolute_url, clean_text, regex_long, slug, squash, utrim
 from grimoire.operators import cards
 from grimoire.operators.extract import current_docs
+from grimoire.session import new_run_dir
 from grimoire.sources.tables import search_settings
 
 LIST_KINDS = ["item_list", "npc_list", "quest_list", "recipe_list", "skill_list"]
@@ -36,7 +37,6 @@ def cut_pages(docs: DataFrame, settings: DataFrame) -> DataFrame:
         "search_id", "page_no", "kind", "chronicle", "fetched_at", "fetch_id",
         F.size("doc.card_rows").cast("bigint").alias("n_rows"),
         F.col("doc.has_next").alias("has_next"),
-        "doc",
     ).where(F.col("search_id").isNotNull() & F.col("page_no").isNotNull())
     # One page per (search, page number): the latest.
     one = Window.partitionBy("search_id", "page_no").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
@@ -58,6 +58,17 @@ def cut_pages(docs: DataFrame, settings: DataFrame) -> DataFrame:
     return kept.withColumn("running_rows", F.sum("n_rows").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+def kept_docs(docs: DataFrame, settings: DataFrame) -> DataFrame:
+    """The kept list pages with everything on them.
+
+    The parsed pages are stored once. Where a search ends is worked out from their small columns, so no task holds all cards of a search.
+    """
+    folder = new_run_dir(docs.sparkSession, "list-pages")
+    docs.write.parquet(folder)
+    stored = docs.sparkSession.read.schema(docs.schema).parquet(folder)
+    return cut_pages(stored, settings).join(stored.select("fetch_id", "doc"), "fetch_id")
+
+
 def list_pagination_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list pages of each search up to its real end, with a running row total."""
     kept = cut_pages(list_docs(spark, data_dir), search_settings(spark, data_dir))
@@ -74,7 +85,7 @@ def kept_pages(spark: SparkSession, data_dir: str, kind: str, chronicle: str | N
     docs = list_docs(spark, data_dir, [kind])
     if chronicle is not None:
         docs = docs.where(F.col("chronicle").isNull() | (F.col("chronicle") == chronicle))
-    return cut_pages(docs, search_settings(spark, data_dir))
+    return kept_docs(docs, search_settings(spark, data_dir))
 
 
 def item_list_export(spark: SparkSession, data_dir: str, chronicle: str | None = None) -> DataFrame:
