@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -38,6 +38,7 @@ PIECES_PER_GROUP = 500_000  # pieces of one length that a task numbers
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""  # possessive, so nothing is matched twice
 
 
+@lru_cache(maxsize=1)  # a Python worker runs many tasks
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level tokenizer whose tokens ``path`` ranks."""
     with open(path, "rb") as lines:
@@ -45,36 +46,35 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def piece_lengths(n: int, size: int = SEQUENCE) -> list[int]:
-    """Lengths of the pieces of a document of n tokens: all but the first are full."""
-    return ([n % size] if n % size else []) + [size] * (n // size)
+def _token_ids(path: str, end: int):
+    @F.pandas_udf("binary")
+    def token_ids(texts: pd.Series) -> pd.Series:
+        encode = load_tokenizer(path).encode_ordinary
+        return pd.Series([np.array([*encode(text or ""), end], dtype="<u4").tobytes() for text in texts], dtype=object)
 
-
-def _pieces(path: str, size: int, end: int):
-    @F.pandas_udf("array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = load_tokenizer(path)
-        for texts in batches:
-            out = []
-            for text in texts:
-                ids = np.array([*tokenizer.encode_ordinary(text or ""), end], dtype="<u4")
-                lengths = piece_lengths(len(ids), size)
-                starts = np.cumsum([0, *lengths]).tolist()
-                out.append([(k, a, n, ids[a : a + n].tobytes()) for k, (a, n) in enumerate(zip(starts, lengths))])
-            yield pd.Series(out, dtype=object)
-
-    return pieces
+    return token_ids
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = SEQUENCE, end: int = END, text: str = "text") -> DataFrame:
     """One row per piece of each document: piece (from 0), start, length and ids (4 bytes a token, lowest first).
 
+    All pieces but the first are full.
+
     ``vocabulary`` is the path of a rank file, by default ``VOCABULARY`` in the folder that TOKENIZER_DIR names.
     """
     ship_package(docs.sparkSession)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     kept = [c for c in docs.columns if c not in ("piece", "start", "length", "ids")]
-    return docs.select(*kept, _pieces(path, size, end)(F.col(text)).alias("_pieces")).select(*kept, F.inline("_pieces"))
+    n = F.octet_length("_ids") / 4
+    first = F.pmod(n - 1, F.lit(size)) + 1
+
+    def piece(k: Column) -> Column:
+        start, length = F.when(k == 0, 0).otherwise(first + (k - 1) * size), F.when(k == 0, first).otherwise(size)
+        ids = F.substring("_ids", (4 * start + 1).cast("int"), (4 * length).cast("int"))
+        return F.struct(k.alias("piece"), start.cast("long").alias("start"), length.cast("long").alias("length"), ids.alias("ids"))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.ceil(n / size).cast("int") - 1), piece)
+    return docs.select(*kept, _token_ids(path, end)(F.col(text)).alias("_ids")).select(*kept, F.inline(pieces))
 
 
 def fill_sequence(left: np.ndarray, size: int) -> dict[int, int]:
