@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter
 
 from grimoire.llm import fuzzy_lines, ngram_join, suffix_dedup
 from grimoire.llm.staging import connected_groups
+from grimoire.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, key string"  # key clashes with a name used inside
 
@@ -128,6 +130,22 @@ def test_connected_groups(spark):
     assert connected_groups(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_connected_groups_keep_only_their_last_table(spark):
+    folder = work_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    groups = connected_groups(spark.createDataFrame([(k, k + 1) for k in range(30)], "a long, b long"))
+    assert len(set(os.listdir(folder)) - before) == 1 and groups.count() == 31
+
+
+def test_lines_far_from_a_large_group_are_still_compared(spark):
+    # All lines hold one passage. Two that are alike stand among many near copies of another line.
+    passage, pair = prose(8, 12), prose(9, 40)
+    crowd = near_copies(passage + prose(10, 40), 60, 3)
+    texts = crowd + near_copies(passage + pair, 2, 4) + [" ".join(passage + prose(k, 40)) for k in range(20, 30)]
+    got = fuzzy_lines.drop_repeated_lines(spark.createDataFrame([(k, t, "en", "k") for k, t in enumerate(texts)], DOCS))
+    assert {r.doc_id for r in got.filter("text != ''").collect()} == {0, 60, *range(62, 72)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert fuzzy_lines.drop_repeated_lines(none).count() == ngram_join.keep_one_of_each(none).count() == suffix_dedup.repeated_passages(none).count() == 0
