@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grimoire.functions.text import absolute_url
-from grimoire.operators.extract import ship_package
+from grimoire.operators.extract import few_pages, ship_package
 from grimoire.operators.pages import collapse_copies, current_fetch_rows, current_versions
 
 RECORD_SCHEMA = (
@@ -32,28 +32,30 @@ def _runner(selector: str, fields: dict[str, str], schema: StructType):
         sub, _, attr = spec.partition("@")
         specs.append((name, sub.strip(), attr.strip() or None))
 
+    def row(cols: dict, i: int, k: int, el) -> dict:
+        rec = {}
+        for name, sub, attr in specs:
+            target = el if not sub else el.select_one(sub)
+            if target is None:
+                rec[name] = None
+            elif attr:
+                rec[name] = target.get(attr)
+            else:
+                rec[name] = target.text()
+        return {
+            "fetch_id": cols["fetch_id"][i], "chronicle": cols["chronicle"][i],
+            "kind": cols["kind"][i], "page_key": cols["page_key"][i], "url": cols["url"][i],
+            "ord": k + 1, "doc_pos": el.pos + 1, "fields": list(rec.items()),
+        }
+
     def run(batches):
-        from grimoire.functions.html import parse, select
+        from grimoire.functions.html import parsed, select
 
-        for batch in batches:
-            cols = batch.to_pydict()
+        for cols, n in few_pages(batches):
             out = []
-            for i in range(batch.num_rows):
-                for k, el in enumerate(select(parse(cols["html"][i]), selector)):
-                    rec = {}
-                    for name, sub, attr in specs:
-                        target = el if not sub else el.select_one(sub)
-                        if target is None:
-                            rec[name] = None
-                        elif attr:
-                            rec[name] = target.get(attr)
-                        else:
-                            rec[name] = target.text()
-                    out.append({
-                        "fetch_id": cols["fetch_id"][i], "chronicle": cols["chronicle"][i],
-                        "kind": cols["kind"][i], "page_key": cols["page_key"][i], "url": cols["url"][i],
-                        "ord": k + 1, "doc_pos": el.pos + 1, "fields": list(rec.items()),
-                    })
+            for i in range(n):
+                with parsed(cols["html"][i]) as root:
+                    out += [row(cols, i, k, el) for k, el in enumerate(select(root, selector))]
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return run

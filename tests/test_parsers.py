@@ -63,3 +63,28 @@ def test_class_tree_reader_nesting():
         ("0", "race", "Human", 0), ("0.0", "subtype", "Fighter", 1), ("0.0.0", "class", "Knight", 2),
         ("0.0.0.0", "class", "Paladin", 3),
     ]
+
+
+def test_page_readers_hold_few_pages_at_a_time():
+    import pyarrow as pa
+
+    from grimoire.operators.extract import PAGES_HELD, few_pages
+
+    batch = pa.RecordBatch.from_pydict({"fetch_id": list(range(1000))})
+    parts = list(few_pages([batch]))
+    assert max(n for _, n in parts) == PAGES_HELD and [i for cols, _ in parts for i in cols["fetch_id"]] == list(range(1000))
+
+
+def test_a_read_page_leaves_nothing_to_the_garbage_collector():
+    import gc
+
+    from grimoire.functions.html import Element
+    from grimoire.functions.parsers import read_page
+
+    gc.collect()
+    gc.disable()
+    try:
+        read_page("generic", "<div><p>one<p>two<a class=item-name><img src=x></a></div>")
+        assert not gc.isenabled() and not any(isinstance(o, Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
