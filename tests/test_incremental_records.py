@@ -56,3 +56,11 @@ def test_only_real_changes_are_passed_on(spark, tmp_path, monkeypatch):
     feed = sorted((r.batch_id, json.loads(r.record)["num"], r.added) for r in records.read_changes(spark, root).collect())
     assert feed == [(0, 7.0, 1), (0, 10.0, 1), (3, 10.0, -1), (3, 11.0, 1)]
     assert sorted(json.loads(r.record)["num"] for r in records.read_records(spark, root).collect()) == [7.0, 11.0]
+
+
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
+    spark.range(100).repartition(5).write.parquet(f"{tmp_path}/in/wiki_pages.parquet")
+    seen = []
+    writer = incremental.fetch_stream(spark, f"{tmp_path}/in").writeStream.foreachBatch(lambda batch, n: seen.append(batch.count()))
+    writer.option("checkpointLocation", f"{tmp_path}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert seen == [100]
