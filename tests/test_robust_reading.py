@@ -72,3 +72,17 @@ def test_store_takes_the_fetch_count_of_its_last_snapshot(spark, table_dir):
     for n in (1, 2):
         write_page_store(spark.createDataFrame([("lu4", "item", "1", 5, ts(1), "/item/1", "<p>", n)], page), f"{table_dir}/store")
     assert [r.n_fetches for r in read_page_store(spark, f"{table_dir}/store").collect()] == [2]
+
+
+def test_python_tasks_get_wide_pages_in_small_batches(spark, tmp_path):
+    import pyarrow as pa
+
+    from grimoire.sources.tables import wiki_pages
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    spark.range(0, 40, 1, 1).selectExpr("id", "repeat('x', 1000000) AS html").write.parquet(f"{tmp_path}/wiki_pages.parquet")
+    got = [r.size for r in wiki_pages(spark, str(tmp_path)).mapInArrow(sizes, "size long").collect()]
+    assert sum(got) >= 40_000_000 and max(got) < 20_000_000
