@@ -88,3 +88,21 @@ def test_a_read_page_leaves_nothing_to_the_garbage_collector():
         assert not gc.isenabled() and not any(isinstance(o, Element) for o in gc.get_objects())
     finally:
         gc.enable()
+
+
+def test_scripts_and_styles_keep_their_text():
+    root = parse("<Script a='1'>if (a < b) '</p>&amp;'</SCRIPT ><p>x &amp; y<script src='q'/><b>z</b><style>p > a")
+    assert [(e.tag, e.children) for e in root.select("script")] == [("script", ["if (a < b) '</p>&amp;'"]), ("script", [])]
+    assert root.select_one("p").text() == "x & yz" and root.select_one("style").children == ["p > a"]
+
+
+def test_a_tree_is_built_with_few_calls_per_element():
+    import sys
+
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(1) if event == "call" else None)
+    try:
+        root = parse("<table>" + "<tr><td><p>a</p><td><div>b</div></tr>" * 500 + "</table>")
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 3 * len(root.select("*"))
