@@ -9,6 +9,7 @@ import shutil
 import duckdb
 import pytest
 
+from grimoire.operators.pages import status_label
 from grimoire.plans import store
 from grimoire.streaming import incremental, page_log
 
@@ -93,3 +94,11 @@ def test_extraction_from_written_store(spark, sf_odd, tmp_path):
     docs = docs_from_store(spark, root, "npc", "npc").withColumn("npc_id", npcs.npc_id_of("url"))
     got = npcs.drops_rows(docs).collect()
     assert rows_of(got) == rows_of(npcs.npc_drops(spark, sf_odd).collect())
+
+
+def test_only_pages_with_the_error_number_are_lower_cased(spark):
+    rows = [(1, "<h1>404 Page NOT Found</h1>"), (2, "<h1>Not found</h1>" + "x" * 5000), (3, "404" + "x" * 5000)]
+    pages = spark.createDataFrame(rows, "fetch_id int, html string").select("fetch_id", status_label().alias("status"))
+    assert {r.fetch_id: r.status for r in pages.collect()} == {1: "not_found", 2: "ok", 3: "ok"}
+    plan = pages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Contains(html") < plan.index("lower(html") and "Contains(lower(html" in plan and plan.count("lower(html") == 1
