@@ -146,6 +146,15 @@ def test_lines_far_from_a_large_group_are_still_compared(spark):
     assert {r.doc_id for r in got.filter("text != ''").collect()} == {0, 60, *range(62, 72)}
 
 
+def test_crowded_runs_give_the_same_lines(spark, monkeypatch):
+    passage = prose(11, 12)
+    texts = near_copies(passage + prose(12, 40), 20, 5) + near_copies(passage + prose(13, 40), 2, 6) + [" ".join(passage + prose(k, 40)) for k in range(30, 36)]
+    docs = spark.createDataFrame([(k, t, "en", "k") for k, t in enumerate(texts)], DOCS)
+    for crowd in (4, 1000):
+        monkeypatch.setattr(fuzzy_lines, "CROWD", crowd)
+        assert {r.doc_id for r in fuzzy_lines.drop_repeated_lines(docs).filter("text != ''").collect()} == {0, 20, *range(22, 28)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert fuzzy_lines.drop_repeated_lines(none).count() == ngram_join.keep_one_of_each(none).count() == suffix_dedup.repeated_passages(none).count() == 0
