@@ -8,7 +8,9 @@ import shutil
 
 import duckdb
 import pytest
+from conftest import FETCH_SCHEMA, fetch, write_tables
 
+from grimoire.operators import extract
 from grimoire.operators.pages import status_label
 from grimoire.plans import store
 from grimoire.streaming import incremental, page_log
@@ -102,3 +104,18 @@ def test_only_pages_with_the_error_number_are_lower_cased(spark):
     assert {r.fetch_id: r.status for r in pages.collect()} == {1: "not_found", 2: "ok", 3: "ok"}
     plan = pages._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Contains(html") < plan.index("lower(html") and "Contains(lower(html" in plan and plan.count("lower(html") == 1
+
+
+def test_only_the_newest_version_in_a_batch_is_read_for_drops(spark, tmp_path, monkeypatch):
+    read, reader = [], extract.read_pages
+
+    def noted(pages, family):
+        read.extend(r.fetch_id for r in pages.select("fetch_id").collect())
+        return reader(pages, family)
+
+    monkeypatch.setattr(extract, "read_pages", noted)
+    url = "/npc/5-a/lu4"
+    rows = [fetch(n, "npc", "5", url, "<p>x</p>", day=n) for n in (1, 2, 3)] + [fetch(4, "npc", "5", url, None, day=4), fetch(5, "npc", "6", url, "<p>y</p>")]
+    write_tables(spark, str(tmp_path), wiki_pages=(rows, FETCH_SCHEMA))
+    assert incremental.incremental_npc_drops(spark, str(tmp_path)).collect() == []
+    assert sorted(read) == [3, 5]
