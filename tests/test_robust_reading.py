@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from grimoire.functions.parsers import br_lines, cards_in
 from grimoire.functions.html import parse, select
+from grimoire.operators.extract import page_errors
+from grimoire.operators.pages import current_fetch_rows, current_versions
 from grimoire.plans import crawl, reports
 from grimoire.plans.classes import base_stats
 from grimoire.plans.exports import coerce_stat
@@ -86,3 +88,11 @@ def test_python_tasks_get_wide_pages_in_small_batches(spark, tmp_path):
     spark.range(0, 40, 1, 1).selectExpr("id", "repeat('x', 1000000) AS html").write.parquet(f"{tmp_path}/wiki_pages.parquet")
     got = [r.size for r in wiki_pages(spark, str(tmp_path)).mapInArrow(sizes, "size long").collect()]
     assert sum(got) >= 40_000_000 and max(got) < 20_000_000
+
+
+def test_errors_are_looked_for_in_current_pages_only(spark):
+    pages = spark.createDataFrame([fetch(1, "item", "1", "/item/1-a/lu4", "<p>old</p>"), fetch(2, "item", "1", "/item/1-a/lu4", "<p>new</p>", day=2)], FETCH_SCHEMA)
+    errors = page_errors(current_fetch_rows(pages, current_versions(pages)))
+    plan = errors.where("error is not null").select("error")._jdf.queryExecution().optimizedPlan().toString()
+    assert errors.collect() == []
+    assert "MapInArrow" in plan and plan.index("MapInArrow") < plan.index("Join")  # the plan lists later steps first
