@@ -96,3 +96,15 @@ def test_errors_are_looked_for_in_current_pages_only(spark):
     plan = errors.where("error is not null").select("error")._jdf.queryExecution().optimizedPlan().toString()
     assert errors.collect() == []
     assert "MapInArrow" in plan and plan.index("MapInArrow") < plan.index("Join")  # the plan lists later steps first
+
+
+def test_a_tag_that_never_ends_is_read_at_once():
+    assert parse("<p>a</p><a " + "b" * 5000 + '"').text() == "a<a " + "b" * 5000 + '"'
+
+
+def test_attributes_of_all_forms():
+    root = parse("""<a href="x y" id='1'>A</a><br/><img src="i"/><input type=text checked ><td\ttitle = "&lt;">""")
+    got = [(el.tag, el.attrs) for el in root.iter()]
+    assert got == [
+        ("a", {"href": "x y", "id": "1"}), ("br", {}), ("img", {"src": "i"}), ("input", {"type": "text", "checked": ""}), ("td", {"title": "<"}),
+    ]
