@@ -158,3 +158,21 @@ def test_crowded_runs_give_the_same_lines(spark, monkeypatch):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert fuzzy_lines.drop_repeated_lines(none).count() == ngram_join.keep_one_of_each(none).count() == suffix_dedup.repeated_passages(none).count() == 0
+
+
+def test_lines_under_a_common_run_are_moved_once(spark):
+    letters = ["abcdefghij", "abcdefghiz", "klmnopqrst", "uvwxyzabcd"]
+    placed = [(7, n, 10, 0, n, 4, 0) for n in range(4)]
+    placed = spark.createDataFrame(placed, "run long, line long, words int, place int, root long, n long, centre long")
+    text = spark.createDataFrame([(n, t, 0, 10) for n, t in enumerate(letters)], "line long, letters string, marks long, words int")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        links = fuzzy_lines.links_between(placed, text, 0.8)
+        assert [tuple(r) for r in links.collect()] == [(0, 1)]
+        assert "ReusedExchange" in links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
