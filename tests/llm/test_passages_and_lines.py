@@ -155,6 +155,20 @@ def test_crowded_runs_give_the_same_lines(spark, monkeypatch):
         assert {r.doc_id for r in fuzzy_lines.drop_repeated_lines(docs).filter("text != ''").collect()} == {0, 20, *range(22, 28)}
 
 
+def test_a_large_group_under_a_common_run_is_held_once(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "BLOCK", 10)
+    monkeypatch.setattr(fuzzy_lines, "CROWD", 4)
+    # 60 lines of one group, one longer and one shorter line like them, and one unlike them.
+    letters = ["abcdefghijklmnopqrst"] * 60 + ["abcdefghijklmnopqrstuv", "abcdefghijklmnopqr", "ABCDEFGHIJKLMNOPQRST"]
+    rows = [(7, n, len(t), 0, max(n, 59), 63, 59) for n, t in enumerate(letters)]
+    placed = spark.createDataFrame(rows, "run long, line long, words int, place int, root long, n long, centre long")
+    text = spark.createDataFrame([(n, t, 0, len(t)) for n, t in enumerate(letters)], "line long, letters string, marks long, words int")
+    a, b = fuzzy_lines.crowd_sides(placed, 0.8)
+    assert a.count() == 3 * 2 * 7 and b.count() == 60 * 2 + 3
+    links = {tuple(sorted(r)) for r in fuzzy_lines.links_between(placed, text, 0.8).collect()}
+    assert links == {(59, 60), (59, 61), (60, 61)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert fuzzy_lines.drop_repeated_lines(none).count() == ngram_join.keep_one_of_each(none).count() == suffix_dedup.repeated_passages(none).count() == 0
